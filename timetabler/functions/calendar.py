@@ -39,7 +39,7 @@ def runs_on_weekday(calendar: DataFrame, weekday: str) -> Column:
 def gtfs_date(c: Column | str) -> Column:
     """A ``yyyyMMdd`` text as a date; unreadable text gives null."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.try_to_date(col, F.lit("yyyyMMdd"))
+    return F.try_to_date(col, "yyyyMMdd")
 
 
 def valid_on(date_col: Column) -> Column:

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 
 
 def semi(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Rows of ``left`` whose ``key`` occurs in ``right``; null never matches."""
-    return left.join(right.select(key), key, "left_semi")
+    """Rows of ``left`` whose ``key`` occurs in ``right``; null never matches.
+    Columns keep their order."""
+    return left.join(right.select(key), key, "left_semi").select(*left.columns)
 
 
 def anti(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Rows of ``left`` whose ``key`` does not occur in ``right``."""
-    return left.join(right.select(key), key, "left_anti")
+    return left.join(right.select(key), key, "left_anti").select(*left.columns)
 
 
 def trips_of_routes(trips: DataFrame, routes: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def _matches(df: DataFrame, column: str, values: Selector, feed_key: str | None
     if isinstance(values, DataFrame):
         other = values.withColumnRenamed(values.columns[-1], column)
         keys = [feed_key, column] if feed_key and feed_key in other.columns else [column]
-        return df.join(other.select(*keys).distinct(), keys, "left_semi")
+        return df.join(other.select(*keys).distinct(), keys, "left_semi").select(*df.columns)
     wanted = sorted({str(v) for v in values})
     if not wanted:
         return df.where(F.lit(False))
