@@ -39,3 +39,39 @@ def transfer_clusters(stops: DataFrame, radius_m: float = TRANSFER_RADIUS_M) ->
 
 def transfer_clusters_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return transfer_clusters(read_feed(spark, feed_dir).stops)
+
+
+def stop_area_clusters(feed: Feed, k: int = 20, route_weight_km: float = 2.0, seed: int = 7) -> DataFrame:
+    """Learn service areas: k-means over each located stop's position (in
+    km) and the routes serving it (hashed, unit length, weighted so that
+    serving entirely different routes counts like ``route_weight_km`` of
+    distance).  Returns (stop_id, area_id, routes_served); stops without
+    coordinates get no area."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    located = located_stops(feed.stops).select("stop_id", "stop_lat", "stop_lon")
+    served = (feed.stop_times.select("stop_id", "trip_id").distinct()
+              .join(feed.trips.select("trip_id", "route_id").distinct(), "trip_id")
+              .groupBy("stop_id").agg(F.collect_set("route_id").alias("route_ids")))
+    rows = (located.join(served, "stop_id", "left")
+            .withColumn("route_ids", F.coalesce("route_ids", F.array().cast("array<string>")))
+            .withColumns({"y_km": F.col("stop_lat") * 110.574,
+                          "x_km": F.col("stop_lon") * 111.320 * F.cos(F.radians("stop_lat"))}))
+    hashed = HashingTF(inputCol="route_ids", outputCol="_tf", numFeatures=256).transform(rows)
+    unit = Normalizer(inputCol="_tf", outputCol="_routes", p=2.0).transform(hashed)
+    weighted = unit.withColumn("_w", F.lit(route_weight_km))
+    assembled = VectorAssembler(inputCols=["x_km", "y_km", "_routes"], outputCol="_v",
+                                handleInvalid="keep").transform(weighted)
+    arr = vector_to_array("_v")
+    scaled = assembled.withColumn("features", array_to_vector(F.concat(
+        F.slice(arr, 1, 2), F.transform(F.slice(arr, 3, 256), lambda v: v * F.col("_w")))))
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="area_id").fit(scaled)
+    areas = model.transform(scaled).select("stop_id", F.col("area_id").cast("int"),
+                                           F.size("route_ids").alias("routes_served"))
+    return feed.stops.select("stop_id").join(areas, "stop_id", "left")
+
+
+def stop_area_clusters_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return stop_area_clusters(read_feed(spark, feed_dir))
