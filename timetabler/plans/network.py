@@ -294,9 +294,17 @@ def agency_route_counts_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return agency_route_counts(read_feed(spark, feed_dir))
 
 
+def read_all_stop_boards(spark: SparkSession, path: str) -> DataFrame:
+    """The written boards back as rows; the stop code comes from the folder."""
+    schema = ("route_short_name string, departure_time string, stop_name string, direction_id int, "
+              "stop_code string")
+    return (spark.read.schema(schema).json(path)
+            .select("stop_code", "route_short_name", "departure_time", "stop_name", "direction_id"))
+
+
 def all_stop_boards_job(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
     from timetabler.session import shared_dir
 
-    boards = all_stop_boards(read_feed(spark, feed_dir))
-    write_all_stop_boards(boards, out_dir or f"{shared_dir(spark)}/all_stop_boards")
-    return boards
+    path = out_dir or f"{shared_dir(spark)}/all_stop_boards"
+    write_all_stop_boards(all_stop_boards(read_feed(spark, feed_dir)), path)
+    return read_all_stop_boards(spark, path)

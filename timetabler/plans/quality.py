@@ -64,18 +64,37 @@ def split_stop_times(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return quarantine, clean
 
 
-def quality_report(feed: Feed) -> DataFrame:
-    """Rows breaking each integrity rule; every rule gives a row."""
+STOP_TIME_RULES = ("stop_times.duplicate_row", "stop_times.missing_trip", "stop_times.missing_stop",
+                   "stop_times.bad_time")
+
+
+def stop_time_rule_counts(quarantine: DataFrame) -> DataFrame:
+    """Rows per stop-time rule, from the quarantine table."""
+    spark = quarantine.sparkSession
+    rules = spark.createDataFrame([(r,) for r in STOP_TIME_RULES], "rule string")
+    counts = quarantine.select(F.explode("rules").alias("rule")).groupBy("rule").agg(
+        F.count(F.lit(1)).alias("bad_rows"))
+    return rules.join(counts, "rule", "left").select("rule", F.coalesce("bad_rows", F.lit(0)).alias("bad_rows"))
+
+
+def quality_report(feed: Feed, quarantine: DataFrame | None = None) -> DataFrame:
+    """Rows breaking each integrity rule; every rule gives a row.  Stop-time
+    rules are counted from ``quarantine`` when it is given."""
     st, trips, cal, routes = feed.stop_times, feed.trips, feed.calendar, feed.routes
     flags = [c for c in WEEKDAYS if c in cal.columns]
+    if quarantine is not None:
+        stop_time_parts = [stop_time_rule_counts(quarantine)]
+    else:
+        stop_time_parts = [
+            _copies(st, "stop_times.duplicate_row"),
+            _count(st.join(trips.select("trip_id"), "trip_id", "left_anti"), "stop_times.missing_trip"),
+            _count(st.join(feed.stops.select("stop_id"), "stop_id", "left_anti"), "stop_times.missing_stop"),
+            _count(st.where(bad_time()), "stop_times.bad_time")]
     parts = [
         _copies(trips, "trips.duplicate_row"),
-        _copies(st, "stop_times.duplicate_row"),
+        *stop_time_parts,
         _count(trips.join(routes.select("route_id"), "route_id", "left_anti"), "trips.missing_route"),
         _count(trips.join(cal.select("service_id"), "service_id", "left_anti"), "trips.missing_service"),
-        _count(st.join(trips.select("trip_id"), "trip_id", "left_anti"), "stop_times.missing_trip"),
-        _count(st.join(feed.stops.select("stop_id"), "stop_id", "left_anti"), "stop_times.missing_stop"),
-        _count(st.where(bad_time()), "stop_times.bad_time"),
         _count(cal.where(gtfs_date("start_date") > gtfs_date("end_date")), "calendar.bad_range"),
         _count(cal.where(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in flags])
                          if len(flags) == len(WEEKDAYS) else F.lit(True)), "calendar.null_flag"),
@@ -85,11 +104,15 @@ def quality_report(feed: Feed) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def write_quarantine(feed: Feed, out_dir: str) -> None:
-    """Write bad stop times (with their rule names) and the clean remainder."""
-    quarantine, clean = split_stop_times(flagged_stop_times(feed))
+def write_quarantine(feed: Feed, out_dir: str) -> DataFrame:
+    """Write bad stop times (with their rule names) and the clean remainder;
+    return the quarantine table as written.  Both come from one flagged,
+    checkpointed pass over stop times."""
+    shared_dir(feed.stop_times.sparkSession)
+    quarantine, clean = split_stop_times(flagged_stop_times(feed).checkpoint())
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/stop_times_quarantine")
     clean.write.mode("overwrite").parquet(f"{out_dir}/stop_times_clean")
+    return feed.stop_times.sparkSession.read.parquet(f"{out_dir}/stop_times_quarantine")
 
 
 def orphan_references(feed: Feed) -> DataFrame:
@@ -126,8 +149,8 @@ def route_name_collisions(routes: DataFrame) -> DataFrame:
 
 def feed_quality_report_job(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
     feed = read_feed(spark, feed_dir)
-    write_quarantine(feed, out_dir or f"{shared_dir(spark)}/feed_quality")
-    return quality_report(feed)
+    quarantine = write_quarantine(feed, out_dir or f"{shared_dir(spark)}/feed_quality")
+    return quality_report(feed, quarantine)
 
 
 def orphan_references_job(spark: SparkSession, feed_dir: str) -> DataFrame:
