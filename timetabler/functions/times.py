@@ -50,8 +50,9 @@ def hour_of(c: Column | str) -> Column:
 def hms(c: Column | str) -> Column:
     """Seconds back to ``HH:MM:SS`` with the hour padded and never wrapped."""
     col = _col(c)
-    return F.format_string("%02d:%02d:%02d", F.floor(col / 3600).cast("int"),
+    text = F.format_string("%02d:%02d:%02d", F.floor(col / 3600).cast("int"),
                            F.floor((col % 3600) / 60).cast("int"), (col % 60).cast("int"))
+    return F.when(col.isNotNull(), text)
 
 
 def seconds_literal(text: str) -> int:
