@@ -72,3 +72,46 @@ def earliest(stop_times, trips, calendar, origin, weekday, t0):
                     best[stop] = arr
                     changed = True
     return best
+
+
+def archive_members(content: bytes) -> dict | None:
+    """{table: list of records as dicts} of one archive, None if not a ZIP."""
+    import csv
+    import io
+    import zipfile
+
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+    except zipfile.BadZipFile:
+        return None
+    out = {}
+    for table in ("routes", "trips", "stop_times", "stops", "calendar"):
+        if f"{table}.txt" not in archive.namelist():
+            continue
+        text = archive.read(f"{table}.txt").decode("utf-8-sig")
+        reader = csv.reader(io.StringIO(text, newline=""))
+        header = next(reader, [])
+        out[table] = [{k: (v if v != "" else None) for k, v in zip(header, rec)} for rec in reader if rec]
+    return out
+
+
+def version_diff(old: dict, new: dict) -> set:
+    keys = {"routes": ("route_id",), "trips": ("trip_id",), "stops": ("stop_id",),
+            "calendar": ("service_id",), "stop_times": ("trip_id", "stop_sequence")}
+    out = set()
+    for table, cols in keys.items():
+        def grouped(records):
+            g = {}
+            for rec in records:
+                key = "/".join(rec.get(c) or "" for c in cols)
+                g.setdefault(key, []).append(tuple(sorted((k, v) for k, v in rec.items() if v is not None)))
+            return {k: sorted(v) for k, v in g.items()}
+        a, b = grouped(old.get(table, [])), grouped(new.get(table, []))
+        for key in set(a) | set(b):
+            if key not in a:
+                out.add((table, key, "added"))
+            elif key not in b:
+                out.add((table, key, "removed"))
+            elif a[key] != b[key]:
+                out.add((table, key, "changed"))
+    return out

@@ -25,26 +25,44 @@ def is_readable(c: Column | str) -> Column:
     return _col(c).rlike(TIME_PATTERN)
 
 
+def _field(col: Column, i: int) -> Column:
+    # Only used once the text has matched TIME_PATTERN, so the field exists.
+    return F.split_part(col, F.lit(":"), F.lit(i))
+
+
 def hhmm(c: Column | str) -> Column:
     """``9:05:00`` -> ``09:05``; ``24:30:15`` -> ``24:30``; other forms -> null."""
     col = _col(c)
-    hour = F.lpad(F.regexp_extract(col, TIME_PATTERN, 1), 2, "0")
-    minute = F.regexp_extract(col, TIME_PATTERN, 2)
-    return F.when(col.rlike(TIME_PATTERN), F.concat(hour, F.lit(":"), minute))
+    return F.when(col.rlike(TIME_PATTERN),
+                  F.concat(F.lpad(_field(col, 1), 2, "0"), F.lit(":"), _field(col, 2)))
+
+
+def minute_of_day(c: Column | str) -> Column:
+    """Minutes since the start of the service day (seconds dropped); null
+    for unreadable text."""
+    col = _col(c)
+    return F.when(col.rlike(TIME_PATTERN), _field(col, 1).cast("int") * 60 + _field(col, 2).cast("int"))
+
+
+def minutes_to_hhmm(c: Column | str) -> Column:
+    """Minutes back to ``HH:MM`` with the hour padded and never wrapped."""
+    col = _col(c)
+    return F.when(col.isNotNull(), F.format_string("%02d:%02d", F.floor(col / 60).cast("int"),
+                                                   (col % 60).cast("int")))
 
 
 def seconds(c: Column | str) -> Column:
     """Seconds since the start of the service day; null for unreadable text."""
     col = _col(c)
-    parts = [F.regexp_extract(col, TIME_PATTERN, i).cast("int") for i in (1, 2, 3)]
-    return F.when(col.rlike(TIME_PATTERN), parts[0] * 3600 + parts[1] * 60 + parts[2])
+    h, m, s = (_field(col, i).cast("int") for i in (1, 2, 3))
+    return F.when(col.rlike(TIME_PATTERN), h * 3600 + m * 60 + s)
 
 
 def hour_of(c: Column | str) -> Column:
     """The integer before the first ``:`` (``9:05:00`` -> 9, ``25:10:00`` -> 25)
     for readable times, else null."""
     col = _col(c)
-    return F.when(col.rlike(TIME_PATTERN), F.regexp_extract(col, TIME_PATTERN, 1).cast("int"))
+    return F.when(col.rlike(TIME_PATTERN), _field(col, 1).cast("int"))
 
 
 def hms(c: Column | str) -> Column:
