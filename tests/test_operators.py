@@ -107,3 +107,18 @@ def test_upsert_one_by_one_equals_all_at_once(spark, scratch_dir):
     assert {tuple(r) for r in upsert_versions(archives, store).collect()} == at_once
     routes = spark.read.parquet(os.path.join(store, "tables", "routes"))
     assert {r.path for r in routes.select("path").distinct().collect()} <= {p for _, p, _ in at_once} | set(paths)
+
+
+def test_with_next_spans_partitions(spark):
+    from timetabler.operators.ordering import with_next
+
+    # One long group and a few short ones, spread over many range partitions.
+    rows = [("long", i) for i in range(3000)] + [(f"g{i}", j) for i in range(20) for j in range(3)]
+    df = spark.createDataFrame(rows, "g string, seq int").repartition(5)
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = {(r.g, r.seq): r.next_seq for r in with_next(df, "g", [F.col("seq")], ["seq"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    want = {(g, s): (s + 1 if (g == "long" and s < 2999) or (g != "long" and s < 2) else None) for g, s in rows}
+    assert got == want

@@ -186,16 +186,19 @@ def station_departures(feed: Feed, service_date=DEFAULT_DATE) -> DataFrame:
 
 def stop_pair_segments(feed: Feed) -> DataFrame:
     """Links between consecutive stops of each trip: trips running each link
-    and the range of scheduled run times."""
+    and the range of scheduled run times.  Consecutive rows are found by a
+    range-partitioned neighbour search, so a very long trip never lands in
+    one task."""
+    from timetabler.operators.ordering import with_next
+
     rows = (feed.stop_times.distinct()
             .select("trip_id", "stop_sequence", "stop_id", seconds("arrival_time").alias("arr_s"),
-                    seconds("departure_time").alias("dep_s")))
-    w = Window.partitionBy("trip_id").orderBy("stop_sequence", "stop_id", "arr_s", "dep_s")
-    links = (rows.select("trip_id", F.col("stop_id").alias("from_stop_id"),
-                         F.lead("stop_id").over(w).alias("to_stop_id"),
-                         (F.lead("arr_s").over(w) - F.col("dep_s")).alias("run_s"),
-                         F.lead("stop_sequence").over(w).isNotNull().alias("_has_next"))
-             .where("_has_next"))
+                    seconds("departure_time").alias("dep_s"), F.lit(True).alias("present")))
+    order = [F.col("stop_sequence"), F.col("stop_id"), F.col("arr_s"), F.col("dep_s")]
+    paired = with_next(rows, "trip_id", order, ["stop_id", "arr_s", "present"])
+    links = (paired.where(F.col("next_present").isNotNull())
+             .select("trip_id", F.col("stop_id").alias("from_stop_id"), F.col("next_stop_id").alias("to_stop_id"),
+                     (F.col("next_arr_s") - F.col("dep_s")).alias("run_s")))
     return links.groupBy("from_stop_id", "to_stop_id").agg(
         F.countDistinct("trip_id").alias("trips"), F.min("run_s").cast("int").alias("min_run_s"),
         F.max("run_s").cast("int").alias("max_run_s"))
