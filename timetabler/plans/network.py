@@ -237,11 +237,12 @@ def all_stop_boards(feed: Feed, service_date=DEFAULT_DATE) -> DataFrame:
 
 def write_all_stop_boards(boards: DataFrame, path: str) -> None:
     """JSON lines in one folder per stop code, each code's rows in time
-    order.  Range partitioning on (code, time) splits a busy code over
-    several tasks whose part files follow each other in order."""
+    order, replacing all earlier output.  Range partitioning on (code,
+    time) splits a busy code over several tasks whose part files follow each
+    other in order."""
     (boards.repartitionByRange("stop_code", F.asc_nulls_last("departure_time"))
      .sortWithinPartitions("stop_code", F.asc_nulls_last("departure_time"))
-     .write.mode("overwrite").partitionBy("stop_code")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("stop_code")
      .option("ignoreNullFields", "false").json(path))
 
 
