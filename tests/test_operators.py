@@ -122,3 +122,24 @@ def test_with_next_spans_partitions(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     want = {(g, s): (s + 1 if (g == "long" and s < 2999) or (g != "long" and s < 2) else None) for g, s in rows}
     assert got == want
+
+
+def test_with_next_several_group_columns_with_nulls(spark):
+    from timetabler.operators.ordering import with_next
+
+    # A long group whose second key is null, its non-null twin and odd short groups.
+    rows = ([("a", None, i) for i in range(2000)] + [("a", 1, i) for i in range(0, 2000, 2)]
+            + [(None, None, 5), (None, None, 7), ("b", 2, 9)])
+    df = spark.createDataFrame(rows, "g string, h int, seq int").repartition(4)
+    spark.conf.set("spark.sql.shuffle.partitions", "12")
+    try:
+        got = {(r.g, r.h, r.seq): r.next_seq
+               for r in with_next(df, ["g", "h"], [F.col("seq")], ["seq"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    want = {}
+    for key in {(g, h) for g, h, _ in rows}:
+        seqs = sorted(s for g, h, s in rows if (g, h) == key)
+        for here, after in zip(seqs, seqs[1:] + [None]):
+            want[(key[0], key[1], here)] = after
+    assert got == want

@@ -28,26 +28,31 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> D
             .drop("_range", "_local", "_offset"))
 
 
-def with_next(df: DataFrame, group: str, order: list[Column], columns: list[str],
+def with_next(df: DataFrame, group: str | list[str], order: list[Column], columns: list[str],
               prefix: str = "next_") -> DataFrame:
     """Add, for every row, the ``columns`` of the next row of its ``group``
     in ``order`` (null for the group's last row).
 
-    Rows are range-partitioned on (group, order), so even a group holding a
-    large share of all rows is spread over consecutive partitions.  The next
-    row is found inside each partition by a window over (partition, group),
-    whose frames are bounded by the partition size; the last row of a group
-    in one partition takes the first row of the same group in the following
-    partition through an equi-join on (group, partition)."""
+    ``group`` is one column name or several; a null group value is a group of
+    its own.  Rows are range-partitioned on (group, order), so even a group
+    holding a large share of all rows is spread over consecutive partitions.
+    The next row is found inside each partition by a window over (partition,
+    group), whose frames are bounded by the partition size; the last row of a
+    group in one partition takes the first row of the same group in the
+    following partition through a null-safe equi-join on (group, partition)."""
+    groups = [group] if isinstance(group, str) else list(group)
     shared_dir(df.sparkSession)
-    keyed = df.repartitionByRange(F.col(group), *order).withColumn("_range", F.spark_partition_id())
-    w = Window.partitionBy("_range", group).orderBy(*order)
+    keyed = (df.repartitionByRange(*[F.col(g) for g in groups], *order)
+             .withColumn("_range", F.spark_partition_id()))
+    w = Window.partitionBy("_range", *groups).orderBy(*order)
     local = keyed.select("*", *[F.lead(c).over(w).alias(f"{prefix}{c}") for c in columns],
                          F.lead(F.lit(True)).over(w).alias("_has_next")).checkpoint()
     firsts = (local.withColumn("_first", F.row_number().over(w) == 1).where("_first")
-              .select(group, (F.col("_range") - 1).alias("_range"),
+              .select(*[F.col(g).alias(f"_g_{g}") for g in groups], (F.col("_range") - 1).alias("_prev"),
                       *[F.col(c).alias(f"_f_{c}") for c in columns]))
-    stitched = local.join(firsts, [group, "_range"], "left")
+    on = [local["_range"] == firsts["_prev"]] + [local[g].eqNullSafe(firsts[f"_g_{g}"]) for g in groups]
+    stitched = local.join(firsts, on, "left")
     inside = F.col("_has_next").isNotNull()
-    return stitched.select(*df.columns, *[F.when(inside, F.col(f"{prefix}{c}")).otherwise(F.col(f"_f_{c}"))
-                                          .alias(f"{prefix}{c}") for c in columns])
+    return stitched.select(*[local[c] for c in df.columns],
+                           *[F.when(inside, F.col(f"{prefix}{c}")).otherwise(F.col(f"_f_{c}"))
+                             .alias(f"{prefix}{c}") for c in columns])

@@ -99,13 +99,17 @@ def first_last_departures(feed: Feed, service_date=DEFAULT_DATE) -> DataFrame:
 
 def headway_stats(feed: Feed, service_date=DEFAULT_DATE) -> DataFrame:
     """Gaps between successive distinct departure seconds per stop, route
-    and direction (a null direction is its own group)."""
+    and direction (a null direction is its own group).  Each departure is
+    paired with the next one of its group by the range-partitioned neighbour
+    search, so a busy stop and route is spread over several tasks."""
+    from timetabler.operators.ordering import with_next
+
     trips = running_trips(feed, service_date)
     group = ["stop_id", "route_id", "direction_id"]
     times = (_timed_calls(feed.stop_times).select("trip_id", "stop_id", "dep_s")
              .join(trips, "trip_id").select(*group, "dep_s").distinct())
-    gaps = times.withColumn("_gap", F.col("dep_s") - F.lag("dep_s").over(
-        Window.partitionBy(*group).orderBy("dep_s")))
+    gaps = (with_next(times, group, [F.col("dep_s")], ["dep_s"])
+            .withColumn("_gap", F.col("next_dep_s") - F.col("dep_s")))
     return (gaps.groupBy(*group)
             .agg(F.count(F.lit(1)).alias("departures"), F.min("_gap").cast("int").alias("min_headway_s"),
                  F.max("_gap").cast("int").alias("max_headway_s"),
