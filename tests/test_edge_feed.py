@@ -127,3 +127,28 @@ def test_stop_name_join_keeps_unknown_stop(feed):
 def test_match_counts(feed):
     got = dict(rows(match_counts(feed, ROUTES, ["100"], SAT)))
     assert got == {"routes": 3, "stops": 2, "services": 2, "trips": 5, "stop_times": 6, "departures": 5}
+
+
+def test_headway_gaps_by_hour(spark, scratch_dir):
+    from timetabler.plans.network import stop_headway_gaps_by_hour
+
+    # Three evenly spaced departures at s4 tie on their waits; the earliest
+    # wait start is reported and the last departure starts no wait.
+    tables = dict(TABLES, stop_times=TABLES["stop_times"] + "t6,07:00:00,s4,2\nt7,07:10:00,s4,2\nt1,07:20:00,s4,4\n")
+    feed = read_feed(spark, write_edge_feed(os.path.join(scratch_dir, "gaps"), tables), fmt="csv")
+    got = set(rows(stop_headway_gaps_by_hour(feed, SAT)))
+    assert got == {("s1", 8, 2, 3300, "08:10:00"), ("s1", 9, 1, 41100, "09:05:00"),
+                   ("s1", 20, 1, 14400, "20:30:00"), ("s1", 24, 1, None, None),
+                   ("s2", 20, 1, None, None), ("s3", 20, 1, None, None), ("s9", 20, 1, None, None),
+                   ("s4", 7, 3, 600, "07:00:00")}
+
+
+def test_route_directions_balance(spark, scratch_dir):
+    from timetabler.plans.network import route_directions_balance
+
+    tables = dict(TABLES, trips=TABLES["trips"] + "r2,sat,t10,1\nr2,sat,t11,2\n")
+    feed = read_feed(spark, write_edge_feed(os.path.join(scratch_dir, "dirs"), tables), fmt="csv")
+    got = set(rows(route_directions_balance(feed)))
+    weekdays = {("r1", d, 0, 1, 0, True) for d in range(5)}
+    assert got == weekdays | {("r1", 6, 0, 2, 0, True), ("r2", 6, 1, 1, 1, False), ("r3", 6, 0, 1, 1, True),
+                              ("r4", 6, 1, 0, 0, True), ("r5", 6, 1, 0, 0, True)}

@@ -116,6 +116,50 @@ def headway_stats(feed: Feed, service_date=DEFAULT_DATE) -> DataFrame:
                  F.avg("_gap").cast("double").alias("avg_headway_s")))
 
 
+def stop_headway_gaps_by_hour(feed: Feed, service_date=DEFAULT_DATE) -> DataFrame:
+    """The longest wait for the next departure at each stop, per service
+    hour, over all routes running on the date: holes in a frequent service.
+
+    A wait belongs to the hour of the departure it starts from and runs to
+    the next distinct departure second at the stop, which may fall in a later
+    hour.  ``gap_starts_at`` is the earliest departure that begins the
+    longest wait; the stop's last departure of the day starts no wait, so an
+    hour holding only that departure has null waits."""
+    from timetabler.operators.ordering import with_next
+
+    trips = running_trips(feed, service_date).select("trip_id").distinct()
+    times = (_timed_calls(feed.stop_times).select("trip_id", "stop_id", "dep_s")
+             .join(trips, "trip_id").select("stop_id", "dep_s").distinct())
+    waits = (with_next(times, "stop_id", [F.col("dep_s")], ["dep_s"])
+             .select("stop_id", "dep_s", F.floor(F.col("dep_s") / 3600).cast("int").alias("hour"),
+                     (F.col("next_dep_s") - F.col("dep_s")).alias("_gap")))
+    longest = F.max_by("dep_s", F.struct(F.col("_gap"), -F.col("dep_s")))
+    per_hour = waits.groupBy("stop_id", "hour").agg(
+        F.count(F.lit(1)).alias("departures"), F.max("_gap").cast("int").alias("longest_gap_s"),
+        longest.alias("_start"))
+    return per_hour.select("stop_id", "hour", "departures", "longest_gap_s",
+                           F.when(F.col("longest_gap_s").isNotNull(), hms("_start")).alias("gap_starts_at"))
+
+
+def route_directions_balance(feed: Feed) -> DataFrame:
+    """Trips of each route per weekday (0 Sunday) split by direction, to
+    spot services that run one way only.  Direction 0 is outbound, 1 is
+    inbound; a null or other direction counts as other.  ``one_way`` is true
+    when exactly one of the two directions has trips."""
+    days = service_days(feed.calendar).select("service_id", "day_index")
+    trips = (feed.trips.select("trip_id", "route_id", "service_id", "direction_id")
+             .join(days, "service_id")
+             .select("route_id", "day_index", "direction_id", "trip_id").distinct())
+    direction = F.col("direction_id")
+    counts = trips.groupBy("route_id", "day_index").agg(
+        F.sum((direction == 0).cast("long")).alias("_out"),
+        F.sum((direction == 1).cast("long")).alias("_in"),
+        F.sum((direction.isNull() | ~direction.isin(0, 1)).cast("long")).alias("_other"))
+    out, inn, other = (F.coalesce(F.col(c), F.lit(0)).cast("long") for c in ("_out", "_in", "_other"))
+    return counts.select("route_id", "day_index", out.alias("outbound_trips"), inn.alias("inbound_trips"),
+                         other.alias("other_trips"), ((out == 0) != (inn == 0)).alias("one_way"))
+
+
 def route_service_span(feed: Feed) -> DataFrame:
     """First and last readable departure anywhere on each route, per weekday."""
     days = service_days(feed.calendar).select("service_id", "day_index")
@@ -274,6 +318,14 @@ def headway_stats_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return headway_stats(read_feed(spark, feed_dir))
 
 
+def stop_headway_gaps_by_hour_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return stop_headway_gaps_by_hour(read_feed(spark, feed_dir))
+
+
+def route_directions_balance_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return route_directions_balance(read_feed(spark, feed_dir))
+
+
 def route_service_span_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return route_service_span(read_feed(spark, feed_dir))
 
