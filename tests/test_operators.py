@@ -143,3 +143,34 @@ def test_with_next_several_group_columns_with_nulls(spark):
         for here, after in zip(seqs, seqs[1:] + [None]):
             want[(key[0], key[1], here)] = after
     assert got == want
+
+
+def test_all_stop_boards_files_are_per_code_and_in_time_order(spark, scratch_dir):
+    """The written folders hold exactly the returned rows, one folder per
+    code, each folder's part files in name order giving time order."""
+    import glob
+    import json
+    import os
+    from urllib.parse import unquote
+
+    from tests.conftest import data_dir
+    from timetabler.plans.network import all_stop_boards_job, read_all_stop_boards
+
+    out = os.path.join(scratch_dir, "boards")
+    returned = all_stop_boards_job(spark, data_dir("sf0.01"), out)
+    written = []
+    for folder in sorted(glob.glob(os.path.join(out, "stop_code=*"))):
+        code = unquote(os.path.basename(folder).split("=", 1)[1])
+        times = []
+        for part in sorted(glob.glob(os.path.join(folder, "part-*"))):
+            with open(part, encoding="utf-8") as handle:
+                for line in handle:
+                    rec = json.loads(line)
+                    times.append(rec["departure_time"])
+                    written.append((code, rec["route_short_name"], rec["departure_time"], rec["stop_name"],
+                                    rec["direction_id"]))
+        present = [t for t in times if t is not None]
+        assert present == sorted(present) and times == present + [None] * (len(times) - len(present))
+    want = sorted((tuple(r) for r in returned.collect()), key=repr)
+    assert sorted(written, key=repr) == want
+    assert sorted((tuple(r) for r in read_all_stop_boards(spark, out).collect()), key=repr) == want

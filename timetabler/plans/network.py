@@ -363,8 +363,13 @@ def read_all_stop_boards(spark: SparkSession, path: str) -> DataFrame:
 
 
 def all_stop_boards_job(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every coded stop's board and return the boards.  The rows are
+    returned from the plan rather than read back: reading back would list
+    one folder per stop code again only to return the same rows
+    (``read_all_stop_boards`` does that when the files are wanted)."""
     from timetabler.session import shared_dir
 
     path = out_dir or f"{shared_dir(spark)}/all_stop_boards"
-    write_all_stop_boards(all_stop_boards(read_feed(spark, feed_dir)), path)
-    return read_all_stop_boards(spark, path)
+    boards = all_stop_boards(read_feed(spark, feed_dir))
+    write_all_stop_boards(boards, path)
+    return boards
