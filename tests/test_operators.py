@@ -174,3 +174,26 @@ def test_all_stop_boards_files_are_per_code_and_in_time_order(spark, scratch_dir
     want = sorted((tuple(r) for r in returned.collect()), key=repr)
     assert sorted(written, key=repr) == want
     assert sorted((tuple(r) for r in read_all_stop_boards(spark, out).collect()), key=repr) == want
+
+
+def test_timetable_lines_part_files_keep_key_order(spark, scratch_dir):
+    """The network timetable written as lines: the part files read in name
+    order give exactly the lines in key order."""
+    import glob
+    import os
+
+    from tests.conftest import data_dir
+    from timetabler.plans.timetable import network_weekly_timetable, timetable_lines
+    from timetabler.sources.feed import read_feed
+    from timetabler.sources.sinks import write_lines
+
+    lines = timetable_lines(network_weekly_timetable(read_feed(spark, data_dir("sf0.01"))))
+    out = os.path.join(scratch_dir, "lines")
+    write_lines(lines, out)
+    parts = sorted(glob.glob(os.path.join(out, "part-*")))
+    written = []
+    for part in parts:
+        with open(part, encoding="utf-8") as handle:
+            written.extend(line.rstrip("\n") for line in handle)
+    assert len(parts) > 1
+    assert written == [r.line for r in lines.collect()]

@@ -87,6 +87,10 @@ def write_json_lines(numbered: DataFrame, path: str) -> None:
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Write an ordered one-column text table as one UTF-8 file, no header,
-    no quoting, replacing earlier output."""
-    lines.coalesce(1).write.mode("overwrite").option("encoding", "UTF-8").text(path)
+    """Write an ordered one-column text table as UTF-8 lines, no header, no
+    quoting, replacing earlier output.
+
+    ``lines`` comes from a global sort, so its partitions are consecutive
+    ranges; each is written by its own task, and the part files read in name
+    order give the line order.  No single task writes every line."""
+    lines.write.mode("overwrite").option("encoding", "UTF-8").text(path)
