@@ -45,23 +45,30 @@ def relax(calls: DataFrame, labels: DataFrame, change_s: int = 0) -> DataFrame:
 def earliest_arrival(feed: Feed, origin: str = "10010", service_date=DEFAULT_DATE,
                      start: str = "08:00:00", max_rounds: int = 50) -> DataFrame:
     """Earliest arrival in seconds at every stop reachable from ``origin``
-    leaving at ``start``; transfers are at the same stop and take no time."""
+    leaving at ``start``; transfers are at the same stop and take no time.
+
+    Each round rides only from the stops whose arrival improved in the round
+    before: a stop whose label did not change offers the same boardings it
+    offered then, and their arrivals are already in the labels."""
     spark = feed.stop_times.sparkSession
     t0 = seconds_literal(start)
     calls = usable_calls(feed, service_date)
-    labels = spark.createDataFrame([(origin, t0)], "stop_id string, arrival_s int")
+    # (stop_id, arrival_s, improved): improved marks the frontier.
+    labels = spark.createDataFrame([(origin, t0, True)], "stop_id string, arrival_s int, improved boolean")
     for _ in range(max_rounds):
-        offered = relax(calls, labels)
-        merged = (labels.unionByName(offered).groupBy("stop_id").agg(F.min("arrival_s").alias("arrival_s"))
-                  .withColumn("arrival_s", F.when(F.col("stop_id") == origin, F.lit(t0))
-                              .otherwise(F.col("arrival_s")).cast("int"))
+        frontier = labels.where("improved").select("stop_id", "arrival_s")
+        offered = (relax(calls, frontier).where(F.col("stop_id") != origin)
+                   .select("stop_id", F.lit(None).cast("int").alias("old"), F.col("arrival_s").alias("new")))
+        kept = labels.select("stop_id", F.col("arrival_s").alias("old"), F.lit(None).cast("int").alias("new"))
+        old, new = F.col("old"), F.col("new")
+        merged = (kept.unionByName(offered).groupBy("stop_id").agg(F.min("old").alias("old"), F.min("new").alias("new"))
+                  .select("stop_id", F.least(old, new).cast("int").alias("arrival_s"),
+                          (new.isNotNull() & (old.isNull() | (new < old))).alias("improved"))
                   .checkpoint())
-        improved = (merged.join(labels.withColumnRenamed("arrival_s", "old"), "stop_id", "left")
-                    .where(F.col("old").isNull() | (F.col("arrival_s") < F.col("old"))).limit(1).count())
         labels = merged
-        if improved == 0:
+        if merged.where("improved").limit(1).count() == 0:
             break
-    return labels
+    return labels.select("stop_id", "arrival_s")
 
 
 def earliest_arrival_job(spark: SparkSession, feed_dir: str) -> DataFrame:
