@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests import brute
 from tests.conftest import data_dir
 from timetabler.functions.times import hhmm, hms, hour_of, seconds
-from timetabler.operators.graph import connected_components
+from timetabler.operators.graph import connected_components, near_pairs
 from timetabler.operators.ordering import number_rows
 from timetabler.plans.approximate import approx_busiest_stops, approx_departure_quantiles
 from timetabler.plans.ingest import choose_versions, read_archives, read_current, upsert_versions
@@ -42,6 +42,22 @@ def test_clusters_of_close_points(spark):
     assert got == brute.clusters(pd.DataFrame(rows, columns=["stop_id", "stop_lat", "stop_lon"]))
 
 
+def test_near_pairs_split_crowded_cells(spark):
+    # Made-up points: a dense crowd in a few cells plus scattered ones, with repeated positions.
+    rnd = random.Random(11)
+    step = math.degrees(50 / 6_371_008.8)
+    rows = [(f"p{i:03d}", 32.0 + rnd.random() * 4 * step, 34.8 + rnd.random() * 4 * step) for i in range(120)]
+    rows += [(f"q{i:03d}", 32.0 + rnd.random() * 0.05, 34.8 + rnd.random() * 0.05) for i in range(60)]
+    rows += [("r000", rows[0][1], rows[0][2]), ("r001", rows[0][1], rows[0][2])]
+    points = spark.createDataFrame(rows, "id string, lat double, lon double")
+    want = {(a[0], b[0]) for a in rows for b in rows
+            if a[0] < b[0] and brute.haversine(a[1], a[2], b[1], b[2]) <= 150.0}
+    for cell_rows in (4, 1_000):
+        got = [(r.a, r.b) for r in near_pairs(points, 150.0, 32.1, cell_rows=cell_rows).collect()]
+        assert len(got) == len(set(got))
+        assert set(got) == want
+
+
 def test_components_on_a_long_path(spark):
     ids = [f"{i:04d}" for i in range(200)]
     random.Random(3).shuffle(ids)

@@ -25,26 +25,47 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     return 2 * EARTH_RADIUS_M * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def near_pairs(points: DataFrame, radius_m: float, max_abs_lat: float) -> DataFrame:
+def near_pairs(points: DataFrame, radius_m: float, max_abs_lat: float, cell_rows: int = 20_000) -> DataFrame:
     """Pairs (a, b, distance_m) of points (id, lat, lon) with a < b and a
     distance of at most ``radius_m``.
 
     Points fall into grid cells at least ``radius_m`` wide; each point is
     matched only against the points of its own and the eight neighbouring
-    cells through an equi-join on the cell, never against every point."""
+    cells through an equi-join on the cell, never against every point.
+
+    A crowded cell (more than ``cell_rows`` points) would put all of its
+    candidate pairs into one task, so it is split into S blocks on each side
+    (S = points / ``cell_rows``, rounded up): a probe goes to block
+    ``hash(a) mod S`` and is copied to every target block, a target goes to
+    block ``hash(b) mod S`` and is copied to every probe block.  Each pair of
+    points still meets in exactly one (cell, probe block, target block) task.
+    The crowded-cell list has at most points / ``cell_rows`` rows, which
+    bounds its broadcast."""
     dlat = math.degrees(radius_m / EARTH_RADIUS_M)
     dlon = dlat / max(math.cos(math.radians(min(max_abs_lat, 89.0))), 1e-6)
     cells = points.withColumns({"cy": F.floor(F.col("lat") / dlat).cast("long"),
                                 "cx": F.floor(F.col("lon") / dlon).cast("long")})
+    crowded = F.broadcast(cells.groupBy("cy", "cx").agg(F.count(F.lit(1)).alias("_n"))
+                          .where(F.col("_n") > cell_rows)
+                          .select("cy", "cx", F.ceil(F.col("_n") / cell_rows).cast("int").alias("_splits")))
+    splits = F.coalesce(F.col("_splits"), F.lit(1))
+    every_block = F.explode(F.sequence(F.lit(0), splits - 1))
+
     offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
                         for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
     probes = (cells.select(F.col("id").alias("a"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"),
                            "cy", "cx", F.explode(offsets).alias("o"))
               .select("a", "lat_a", "lon_a", (F.col("cy") + F.col("o.dy")).alias("cy"),
-                      (F.col("cx") + F.col("o.dx")).alias("cx")))
-    targets = cells.select(F.col("id").alias("b"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"),
-                           "cy", "cx")
-    pairs = probes.join(targets, ["cy", "cx"]).where(F.col("a") < F.col("b"))
+                      (F.col("cx") + F.col("o.dx")).alias("cx"))
+              .join(crowded, ["cy", "cx"], "left")
+              .select("a", "lat_a", "lon_a", "cy", "cx",
+                      F.pmod(F.xxhash64("a"), splits).cast("int").alias("pb"), every_block.alias("tb")))
+    targets = (cells.select(F.col("id").alias("b"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"),
+                            "cy", "cx")
+               .join(crowded, ["cy", "cx"], "left")
+               .select("b", "lat_b", "lon_b", "cy", "cx",
+                       every_block.alias("pb"), F.pmod(F.xxhash64("b"), splits).cast("int").alias("tb")))
+    pairs = probes.join(targets, ["cy", "cx", "pb", "tb"]).where(F.col("a") < F.col("b"))
     dist = haversine_m(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b"))
     return pairs.select("a", "b", dist.alias("distance_m")).where(F.col("distance_m") <= radius_m)
 
