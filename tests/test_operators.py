@@ -49,11 +49,14 @@ def test_near_pairs_split_crowded_cells(spark):
     rows = [(f"p{i:03d}", 32.0 + rnd.random() * 4 * step, 34.8 + rnd.random() * 4 * step) for i in range(120)]
     rows += [(f"q{i:03d}", 32.0 + rnd.random() * 0.05, 34.8 + rnd.random() * 0.05) for i in range(60)]
     rows += [("r000", rows[0][1], rows[0][2]), ("r001", rows[0][1], rows[0][2])]
+    # Southern and polar points, where a degree of longitude is short.
+    rows += [(f"s{i:03d}", -45.0 + rnd.random() * 0.004, 170.0 + rnd.random() * 0.006) for i in range(30)]
+    rows += [(f"t{i:03d}", 88.5 + rnd.random() * 0.003, -20.0 + rnd.random() * 0.2) for i in range(30)]
     points = spark.createDataFrame(rows, "id string, lat double, lon double")
     want = {(a[0], b[0]) for a in rows for b in rows
             if a[0] < b[0] and brute.haversine(a[1], a[2], b[1], b[2]) <= 150.0}
     for cell_rows in (4, 1_000):
-        got = [(r.a, r.b) for r in near_pairs(points, 150.0, 32.1, cell_rows=cell_rows).collect()]
+        got = [(r.a, r.b) for r in near_pairs(points, 150.0, cell_rows=cell_rows).collect()]
         assert len(got) == len(set(got))
         assert set(got) == want
 

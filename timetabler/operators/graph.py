@@ -25,13 +25,18 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     return 2 * EARTH_RADIUS_M * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def near_pairs(points: DataFrame, radius_m: float, max_abs_lat: float, cell_rows: int = 20_000) -> DataFrame:
+def near_pairs(points: DataFrame, radius_m: float, cell_rows: int = 20_000) -> DataFrame:
     """Pairs (a, b, distance_m) of points (id, lat, lon) with a < b and a
     distance of at most ``radius_m``.
 
     Points fall into grid cells at least ``radius_m`` wide; each point is
     matched only against the points of its own and the eight neighbouring
     cells through an equi-join on the cell, never against every point.
+    Latitude bands are ``radius_m`` high.  A band's cells are as wide in
+    longitude as ``radius_m`` is at the highest latitude of the band and its
+    two neighbours, so any two points within ``radius_m`` of each other sit
+    in adjacent cells; the width follows from the band number alone, and an
+    odd point near a pole widens only its own bands.
 
     A crowded cell (more than ``cell_rows`` points) would put all of its
     candidate pairs into one task, so it is split into S blocks on each side
@@ -42,9 +47,16 @@ def near_pairs(points: DataFrame, radius_m: float, max_abs_lat: float, cell_rows
     The crowded-cell list has at most points / ``cell_rows`` rows, which
     bounds its broadcast."""
     dlat = math.degrees(radius_m / EARTH_RADIUS_M)
-    dlon = dlat / max(math.cos(math.radians(min(max_abs_lat, 89.0))), 1e-6)
-    cells = points.withColumns({"cy": F.floor(F.col("lat") / dlat).cast("long"),
-                                "cx": F.floor(F.col("lon") / dlon).cast("long")})
+
+    def band_width(band: Column) -> Column:
+        highest = F.least(F.greatest(F.abs((band - 1) * dlat), F.abs((band + 2) * dlat)), F.lit(89.0))
+        return F.lit(dlat) / F.cos(F.radians(highest))
+
+    def cell_x(lon: Column, band: Column) -> Column:
+        return F.floor(lon / band_width(band)).cast("long")
+
+    cells = (points.withColumn("cy", F.floor(F.col("lat") / dlat).cast("long"))
+             .withColumn("cx", cell_x(F.col("lon"), F.col("cy"))))
     crowded = F.broadcast(cells.groupBy("cy", "cx").agg(F.count(F.lit(1)).alias("_n"))
                           .where(F.col("_n") > cell_rows)
                           .select("cy", "cx", F.ceil(F.col("_n") / cell_rows).cast("int").alias("_splits")))
@@ -54,9 +66,9 @@ def near_pairs(points: DataFrame, radius_m: float, max_abs_lat: float, cell_rows
     offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
                         for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
     probes = (cells.select(F.col("id").alias("a"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"),
-                           "cy", "cx", F.explode(offsets).alias("o"))
-              .select("a", "lat_a", "lon_a", (F.col("cy") + F.col("o.dy")).alias("cy"),
-                      (F.col("cx") + F.col("o.dx")).alias("cx"))
+                           "cy", F.explode(offsets).alias("o"))
+              .withColumn("cy", F.col("cy") + F.col("o.dy"))
+              .select("a", "lat_a", "lon_a", "cy", (cell_x(F.col("lon_a"), F.col("cy")) + F.col("o.dx")).alias("cx"))
               .join(crowded, ["cy", "cx"], "left")
               .select("a", "lat_a", "lon_a", "cy", "cx",
                       F.pmod(F.xxhash64("a"), splits).cast("int").alias("pb"), every_block.alias("tb")))

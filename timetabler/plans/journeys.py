@@ -47,9 +47,8 @@ def plan_journeys(feed: Feed, origin: tuple[float, float], destination: tuple[fl
     access = _walk_from(stops, *origin, max_walk_m, walk_speed).select(
         "stop_id", (F.lit(t0) + F.col("walk_s")).alias("arrival_s"))
     egress = _walk_from(stops, *destination, max_walk_m, walk_speed)
-    max_abs_lat = stops.agg(F.max(F.abs("stop_lat"))).first()[0] or 0.0
     pairs = near_pairs(stops.select(F.col("stop_id").alias("id"), F.col("stop_lat").alias("lat"),
-                                    F.col("stop_lon").alias("lon")), transfer_radius_m, float(max_abs_lat))
+                                    F.col("stop_lon").alias("lon")), transfer_radius_m)
     footpaths = (pairs.select(F.col("a").alias("stop_id"), F.col("b").alias("to_stop"), "distance_m")
                  .unionByName(pairs.select(F.col("b").alias("stop_id"), F.col("a").alias("to_stop"), "distance_m"))
                  .withColumn("walk_s", F.ceil(F.col("distance_m") / walk_speed).cast("int"))

@@ -26,8 +26,7 @@ def transfer_clusters(stops: DataFrame, radius_m: float = TRANSFER_RADIUS_M) ->
     located = located_stops(stops)
     positions = (located.groupBy("stop_lat", "stop_lon").agg(F.min("stop_id").alias("id"))
                  .select("id", F.col("stop_lat").alias("lat"), F.col("stop_lon").alias("lon")))
-    max_abs_lat = located.agg(F.max(F.abs("stop_lat"))).first()[0] or 0.0
-    edges = near_pairs(positions, radius_m, float(max_abs_lat))
+    edges = near_pairs(positions, radius_m)
     components = connected_components(positions.select("id"), edges)
     at_position = (located.select("stop_id", "stop_lat", "stop_lon")
                    .join(positions.withColumnRenamed("lat", "stop_lat").withColumnRenamed("lon", "stop_lon"),
