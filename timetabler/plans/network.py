@@ -99,17 +99,18 @@ def first_last_departures(feed: Feed, service_date=DEFAULT_DATE) -> DataFrame:
 
 def headway_stats(feed: Feed, service_date=DEFAULT_DATE) -> DataFrame:
     """Gaps between successive distinct departure seconds per stop, route
-    and direction (a null direction is its own group).  Each departure is
-    paired with the next one of its group by the range-partitioned neighbour
-    search, so a busy stop and route is spread over several tasks."""
-    from timetabler.operators.ordering import with_next
+    and direction (a null direction is its own group).
 
+    The distinct step (a map-side combined aggregate) leaves each group at
+    most one row per readable second of a service day, so the window that
+    pairs each departure with the next one holds a bounded number of rows
+    however many calls or copies a busy stop and route has."""
     trips = running_trips(feed, service_date)
     group = ["stop_id", "route_id", "direction_id"]
     times = (_timed_calls(feed.stop_times).select("trip_id", "stop_id", "dep_s")
              .join(trips, "trip_id").select(*group, "dep_s").distinct())
-    gaps = (with_next(times, group, [F.col("dep_s")], ["dep_s"])
-            .withColumn("_gap", F.col("next_dep_s") - F.col("dep_s")))
+    following = F.lead("dep_s").over(Window.partitionBy(*group).orderBy("dep_s"))
+    gaps = times.withColumn("_gap", following - F.col("dep_s"))
     return (gaps.groupBy(*group)
             .agg(F.count(F.lit(1)).alias("departures"), F.min("_gap").cast("int").alias("min_headway_s"),
                  F.max("_gap").cast("int").alias("max_headway_s"),
@@ -124,15 +125,16 @@ def stop_headway_gaps_by_hour(feed: Feed, service_date=DEFAULT_DATE) -> DataFram
     the next distinct departure second at the stop, which may fall in a later
     hour.  ``gap_starts_at`` is the earliest departure that begins the
     longest wait; the stop's last departure of the day starts no wait, so an
-    hour holding only that departure has null waits."""
-    from timetabler.operators.ordering import with_next
+    hour holding only that departure has null waits.
 
+    As in ``headway_stats``, a stop keeps at most one row per readable second
+    after the distinct step, which bounds the window over a stop."""
     trips = running_trips(feed, service_date).select("trip_id").distinct()
     times = (_timed_calls(feed.stop_times).select("trip_id", "stop_id", "dep_s")
              .join(trips, "trip_id").select("stop_id", "dep_s").distinct())
-    waits = (with_next(times, "stop_id", [F.col("dep_s")], ["dep_s"])
-             .select("stop_id", "dep_s", F.floor(F.col("dep_s") / 3600).cast("int").alias("hour"),
-                     (F.col("next_dep_s") - F.col("dep_s")).alias("_gap")))
+    following = F.lead("dep_s").over(Window.partitionBy("stop_id").orderBy("dep_s"))
+    waits = times.select("stop_id", "dep_s", F.floor(F.col("dep_s") / 3600).cast("int").alias("hour"),
+                         (following - F.col("dep_s")).alias("_gap"))
     longest = F.max_by("dep_s", F.struct(F.col("_gap"), -F.col("dep_s")))
     per_hour = waits.groupBy("stop_id", "hour").agg(
         F.count(F.lit(1)).alias("departures"), F.max("_gap").cast("int").alias("longest_gap_s"),
