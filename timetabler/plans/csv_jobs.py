@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timetabler.session import shared_dir
+from timetabler.session import new_run_dir
 from timetabler.sources.feed import (CSV_READ_OPTIONS, FEED_TABLES, Feed, read_feed, write_table)
 from timetabler.sources.roundtrip import matching_rows
 
@@ -43,4 +43,4 @@ def load_feed_csv(spark: SparkSession, csv_dir: str) -> Feed:
 
 
 def feed_csv_export_job(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
-    return export_feed_csv(read_feed(spark, feed_dir), out_dir or f"{shared_dir(spark)}/feed_csv_export")
+    return export_feed_csv(read_feed(spark, feed_dir), out_dir or new_run_dir(spark, "feed_csv_export"))

@@ -19,7 +19,7 @@ from timetabler.plans.boards import (CODE_BOARD_ORDER, DEFAULT_DATE, DEFAULT_NAM
                                      departure_board_by_name)
 from timetabler.plans.subset import publish_feed, read_published_feed, subset_feed, watchlist_names
 from timetabler.plans.timetable import timetable_lines, weekly_timetable
-from timetabler.session import shared_dir
+from timetabler.session import new_run_dir
 from timetabler.sources.feed import Feed, read_feed
 from timetabler.sources.sinks import (board_array, board_document, numbered_board,
                                       read_board_array, read_board_document, write_json_lines,
@@ -75,7 +75,7 @@ def route_watch_run(spark: SparkSession, feed: Feed, route_names: Selector, out_
 
 
 def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    return out_dir or f"{shared_dir(spark)}/{name}"
+    return out_dir or new_run_dir(spark, name)
 
 
 def board_document_job(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:

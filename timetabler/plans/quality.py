@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from timetabler.functions.calendar import gtfs_date
 from timetabler.functions.times import VALID_TIME_PATTERN
-from timetabler.session import shared_dir
+from timetabler.session import new_run_dir, shared_dir
 from timetabler.sources.feed import WEEKDAYS, Feed, read_feed
 
 
@@ -149,7 +149,7 @@ def route_name_collisions(routes: DataFrame) -> DataFrame:
 
 def feed_quality_report_job(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
     feed = read_feed(spark, feed_dir)
-    quarantine = write_quarantine(feed, out_dir or f"{shared_dir(spark)}/feed_quality")
+    quarantine = write_quarantine(feed, out_dir or new_run_dir(spark, "feed_quality"))
     return quality_report(feed, quarantine)
 
 
