@@ -82,24 +82,36 @@ def near_pairs(points: DataFrame, radius_m: float, cell_rows: int = 20_000) -> D
     return pairs.select("a", "b", dist.alias("distance_m")).where(F.col("distance_m") <= radius_m)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component) with component the smallest id of its connected
-    component, by min-label propagation with pointer jumping.
-
-    ``vertices`` has ``id``; ``edges`` has ``a`` and ``b`` (undirected)."""
+    component.  ``vertices`` has ``id``; ``edges`` has ``a`` and ``b``
+    (undirected).
+
+    Each pass gives every vertex the first vertex, in a random order of that
+    pass, among those at most two edges away, and merges vertices that got the
+    same one.  A constant share of the vertices disappears per pass, whatever
+    the shape of the graph, so long paths end in a logarithmic number of
+    passes.  The loop ends when no edge is left, never earlier."""
     shared_dir(vertices.sparkSession)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.distinct().checkpoint()
-    labels = vertices.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("id", "b"), "b").select(F.col("a").alias("id"), "label")
-        merged = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        jumped = (merged.join(merged.select(F.col("id").alias("label"), F.col("label").alias("up")), "label", "left")
-                  .select("id", F.least("label", F.coalesce("up", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    live = edges.select("a", "b").where("a != b")
+    live = live.unionByName(live.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    merges, turn = [], 0
+    while live.limit(1).count():
+        def ranked(column: str, turn: int = turn) -> Column:
+            return F.struct(F.xxhash64(F.lit(turn), F.col(column)).alias("rank"), F.col(column).alias("v"))
+
+        near = live.groupBy("a").agg(F.least(F.min(ranked("b")), F.first(ranked("a"))).alias("near"))
+        further = live.join(near.select(F.col("a").alias("b"), "near"), "b").groupBy("a").agg(F.min("near").alias("near"))
+        merge = further.select(F.col("a").alias("old"), F.col("near.v").alias("new")).checkpoint()
+        merges.append(merge)
+        live = (live.join(merge.select(F.col("old").alias("a"), F.col("new").alias("to_a")), "a")
+                .join(merge.select(F.col("old").alias("b"), F.col("new").alias("to_b")), "b")
+                .where("to_a != to_b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).distinct().checkpoint())
+        turn += 1
+    merged = vertices.select("id", F.col("id").alias("label")).distinct()
+    for merge in merges:
+        merged = (merged.join(merge, merged["label"] == merge["old"], "left")
+                  .select("id", F.coalesce("new", "label").alias("label")))
+    merged = merged.checkpoint() if merges else merged
+    smallest = merged.groupBy("label").agg(F.min("id").alias("component"))
+    return merged.join(smallest, "label").select("id", "component")
