@@ -26,10 +26,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timetabler.llm.packed import bucket_bits, gathered, pack, runs, unpack
-from timetabler.llm.words import mix, slices, window_codes, window_starts, words_of
+from timetabler.llm.packed import bucket_bits, gathered, pack, unpack
+from timetabler.llm.tables import documents, landed
+from timetabler.llm.words import mix, runs, slices, window_codes, window_starts, words_of
 from timetabler.operators.graph import connected_components
-from timetabler.session import new_run_dir
 
 SHINGLE_WORDS = 5
 SIMILAR = 75
@@ -179,14 +179,6 @@ def possible_sets(table: pa.Table) -> pa.Table:
                      "shared": pa.ListArray.from_arrays(offsets, shingles[np.repeat(able, lengths)].view(np.int64))})
 
 
-def landed(df: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate table to the shared folder and read it back."""
-    spark = df.sparkSession
-    path = new_run_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets that are similar enough."""
     side = lambda x: sets.select(F.col("set").alias(x), F.col("n").alias(f"n_{x}"), F.col("shared").alias(f"shared_{x}"))
@@ -291,4 +283,4 @@ def one_of_each(docs: DataFrame) -> DataFrame:
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components of the documents table."""
-    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return near_duplicates(documents(spark, data_dir))

@@ -63,13 +63,3 @@ def gathered(pieces: Iterable[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndar
             held, n = [], 0
     if n:
         yield tuple(map(np.concatenate, zip(*held)))
-
-
-def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and lengths of the runs of equal neighbouring rows."""
-    n = len(keys[0])
-    change = np.ones(n, dtype=bool)
-    if n:
-        change[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
-    starts = np.flatnonzero(change)
-    return starts, np.diff(starts, append=n)
