@@ -8,14 +8,14 @@ Two texts are linked when their sets of shingles have a Jaccard similarity of
    that another set has too.  Shingles of one set alone come first in the join
    order, so a set with fewer than ``SIMILAR`` per cent shared shingles has only
    such ones in its prefix, can have no partner and leaves here.
-3. What is left is joined on prefixes: sets with the same prefix and size form
-   a group, pairs of groups that share a prefix shingle are filtered by size,
-   then expanded to their members and verified on the whole sets.
-
-Thousands of near copies of one text would make millions of pairs.  Before the
-full comparison, groups are therefore probed against one representative of the
-commonest component of each shingle; only what such probes leave unconnected
-is compared in full.  No pair that could join two components is left out."""
+3. What is left is joined on prefixes.  Sets with the same prefix and size form
+   a group, as do all that share a prefix shingle; each member is first verified
+   against one central set of its group.
+4. Groups in which components are still apart are expanded: every member looks
+   for the closest sets of other components, by a bitmap that bounds how far two
+   sets can be apart, and these are verified on the whole sets.  This goes on
+   until no pair is left that could join two components, so thousands of near
+   copies cost few comparisons of whole sets, and no link is lost."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timetabler.llm.packed import bucket_bits, gathered, pack, unpack
-from timetabler.llm.tables import documents, landed
+from timetabler.llm.tables import broadcast_if_small, documents, landed
 from timetabler.llm.words import mix, runs, slices, window_codes, window_starts, words_of
 from timetabler.operators.graph import connected_components
 
@@ -35,8 +35,15 @@ SHINGLE_WORDS = 5
 SIMILAR = 75
 #: Bits of a shingle's hash besides those that name its bucket.
 LOW_BITS = 40
-#: Full comparison starts when it costs at most so many comparisons a posting.
-COMPARISONS = 8
+#: Bits of the bitmap that stands for a set.
+BITMAP = 1024
+#: Shingles of so many sets come last in the join order, the commonest at the
+#: very end.
+COMMON = 8
+#: Prefix shingles by which sets are grouped at first.
+FIRST_SHINGLES = 4
+#: Stands for a distance at which two sets can't be similar.
+FAR = 1 << 40
 
 ENTRIES = "bucket int, kind int, shingles binary, sets binary, lengths binary, sizes binary"
 
@@ -175,69 +182,110 @@ def possible_sets(table: pa.Table) -> pa.Table:
     starts, lengths = runs(sets)
     able = 100 * lengths >= SIMILAR * sizes[starts]
     offsets = np.concatenate([[0], np.cumsum(lengths[able])]).astype(np.int32)
+    shingles = shingles[np.repeat(able, lengths)]
     return pa.table({"set": sets[starts][able].view(np.int64), "n": sizes[starts][able],
-                     "shared": pa.ListArray.from_arrays(offsets, shingles[np.repeat(able, lengths)].view(np.int64))})
+                     "bitmap": bitmaps(shingles, lengths[able]),
+                     "shared": pa.ListArray.from_arrays(offsets, shingles.view(np.int64))})
+
+
+def bitmaps(shingles: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """For each set a bit for every remainder of a shingle that occurs an odd
+    number of times: two sets differ in as many shingles as bits, or more."""
+    places = np.repeat(np.arange(len(lengths)), lengths) * BITMAP + (shingles % np.uint64(BITMAP)).astype(np.int64)
+    placed, counts = np.unique(places, return_counts=True)
+    bits = np.zeros(len(lengths) * BITMAP, dtype=bool)
+    bits[placed[counts % 2 == 1]] = True
+    words = np.packbits(bits).view(np.int64)
+    return pa.ListArray.from_arrays(np.arange(len(lengths) + 1, dtype=np.int32) * (BITMAP // 64), words)
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets that are similar enough."""
-    side = lambda x: sets.select(F.col("set").alias(x), F.col("n").alias(f"n_{x}"), F.col("shared").alias(f"shared_{x}"))
+    """The pairs (a, b) of sets that are similar enough: first by their
+    bitmaps, then by their shingles."""
+    def side(x: str, *columns: str) -> DataFrame:
+        return sets.select(F.col("set").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in columns])
+
+    bits = sum((F.bit_count(F.col("bitmap_a")[i].bitwiseXOR(F.col("bitmap_b")[i])) for i in range(BITMAP // 64)), F.lit(0))
+    slim = broadcast_if_small(sets.select("set", "n", "bitmap"), BITMAP // 8 + 64)
+    near = pairs.select("a", "b")
+    for x in ("a", "b"):
+        near = near.join(slim.withColumnsRenamed({"set": x, "n": f"n_{x}", "bitmap": f"bitmap_{x}"}), x)
+    near = near.where((100 + SIMILAR) * bits <= (100 - SIMILAR) * (F.col("n_a") + F.col("n_b"))).select("a", "b", "n_a", "n_b")
+    near = broadcast_if_small(landed(near, "near_duplicate_candidates"), 64)
     both = F.size(F.array_intersect("shared_a", "shared_b"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
+    return (near.join(side("a", "shared"), "a").join(near.join(side("b", "shared"), "b").select("a", "b", "shared_b"), ["a", "b"])
             .where(100 * both >= SIMILAR * (F.col("n_a") + F.col("n_b") - both)).select("a", "b"))
 
 
+def commonest_last(sets: DataFrame) -> DataFrame:
+    """Put the shingles of each set in the join order, so that a prefix holds
+    those that few other sets have."""
+    postings = sets.select("set", F.explode("shared").alias("shingle"))
+    common = landed(postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= COMMON), "near_duplicate_common")
+    last = (postings.join(broadcast_if_small(common, 48), "shingle").groupBy("set")
+            .agg(F.array_sort(F.collect_list(F.struct("k", "shingle")))["shingle"].alias("last")))
+    return (sets.join(last, "set", "left").withColumn("last", F.coalesce("last", F.array().cast("array<long>")))
+            .withColumn("shared", F.concat(F.array_except("shared", "last"), "last")).drop("last"))
+
+
 def close_sizes(a: str, b: str) -> Column:
     return 100 * F.least(a, b) >= SIMILAR * F.greatest(a, b)
 
 
-def links_between_sets(sets: DataFrame) -> DataFrame:
+def closest(most: int):
+    """Of the groups in a table, pairs of sets in different components that may
+    be similar: for each set the ``most`` closest, and whether it had more."""
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("shingle")
+        sets, labels, n, own = (table[c].to_numpy() for c in ("set", "label", "n", "own"))
+        bits = table["bitmap"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(sets), -1)
+        starts, lengths = runs(table["shingle"].to_numpy())
+        found = []
+        for start, length in zip(starts.tolist(), lengths.tolist()):
+            for i in range(start, start + length, 256):
+                a, b = slice(i, min(i + 256, start + length)), slice(start, start + length)
+                apart = own[a, None] + own[None, b]
+                for word in range(bits.shape[1]):
+                    apart += np.bitwise_count(bits[a, None, word] ^ bits[None, b, word])
+                both = n[a, None] + n[None, b]
+                apart[(labels[a, None] == labels[None, b]) | ((100 + SIMILAR) * apart > (100 - SIMILAR) * both)] = FAR
+                near = np.argsort(apart, axis=1, kind="stable")[:, :most] if length > most else np.broadcast_to(np.arange(length), apart.shape)
+                able = np.take_along_axis(apart, near, axis=1) < FAR
+                more = ((apart < FAR).sum(axis=1) > most)[:, None] & able
+                rows, columns = np.nonzero(able)
+                found.append((sets[a][rows], sets[b][near[rows, columns]], more[rows, columns]))
+        a, b, more = map(np.concatenate, zip(*found))
+        pairs = np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1)
+        pairs, at = np.unique(pairs, axis=0, return_inverse=True)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "more": np.bincount(at.ravel(), more, len(pairs)) > 0})
+    return run
+
+
+def links_between_sets(sets: DataFrame, bits: int) -> DataFrame:
     """Links (a, b) that connect the same sets as all links do.  ``sets`` has
-    set, n and the sorted shingles it shares with others."""
-    spark = sets.sparkSession
+    set, n, bitmap and the sorted shingles it shares with others."""
     reach = F.size("shared") - F.ceil(F.col("n") * SIMILAR / 100) + 1
-    prefixed = sets.select("set", "n", F.slice("shared", F.lit(1), reach.cast("int")).alias("prefix"),
-                           (F.size("shared") < F.col("n")).alias("own"))
-    keyed = prefixed.withColumn("key", F.when(F.col("own"), F.col("set")).otherwise(F.xxhash64("n", "prefix", "own")))
-    heads = keyed.groupBy("key", "own").agg(F.min("set").alias("head"))
-    members = keyed.join(heads, ["key", "own"]).select("set", "head", "n", "prefix")
-    inside = linked(members.where("set != head").select(F.col("head").alias("a"), F.col("set").alias("b")), sets)
-    links = [landed(inside, "near_duplicate_links")]
-    groups = landed(members.join(links[0].select(F.col("b").alias("set"), F.lit(True).alias("close")), "set", "left")
-                    .select("set", F.when(F.col("close"), F.col("head")).otherwise(F.col("set")).alias("grp"), "n", "prefix"),
-                    "near_duplicate_groups")
-    postings = landed(groups.where("set = grp").select("grp", "n", F.explode("prefix").alias("shingle")),
-                      "near_duplicate_postings")
-    n_postings = postings.count()
-    labels, turn = groups.where("set = grp").select("grp", F.col("grp").alias("label")), 0
+    prefixed = landed(commonest_last(sets).select("set", "n", (F.col("n") - F.size("shared")).alias("own"), "bitmap",
+                                  F.slice("shared", F.lit(1), reach.cast("int")).alias("prefix")), "near_duplicate_prefixes")
+    keys = F.array_append(F.slice("prefix", 1, FIRST_SHINGLES), F.xxhash64("n", "prefix"))
+    grouped = prefixed.select("set", "n", "own", F.explode(keys).alias("key"))
+    central = F.max(F.struct((-F.col("own") / F.col("n")).alias("shared"), "set", "n")).alias("c")
+    centres = grouped.groupBy("key").agg(central).select("key", F.col("c.set").alias("b"), F.col("c.n").alias("n_b"))
+    first = (grouped.join(centres, "key").where((F.col("set") != F.col("b")) & close_sizes("n", "n_b"))
+             .select(F.least("set", "b").alias("a"), F.greatest("set", "b").alias("b")).distinct())
+    links, most = [landed(linked(first, sets), "near_duplicate_links")], 8
     while True:
-        placed = postings.join(labels, "grp")
-        shares = placed.groupBy("shingle", "label").agg(
-            F.count(F.lit(1)).alias("k"), F.min(F.struct(F.xxhash64(F.lit(turn), "grp").alias("rank"), "grp", "n")).alias("probe"))
-        top = (shares.groupBy("shingle").agg(F.sum("k").alias("all"), F.max(F.struct("k", F.xxhash64("label").alias("rank"), "label", "probe")).alias("top"))
-               .where(F.col("all") > F.col("top.k"))
-               .select("shingle", "all", F.col("top.label").alias("main"), F.col("top.probe.grp").alias("probe"), F.col("top.probe.n").alias("probe_n"),
-                       ((F.col("all") - F.col("top.k")) * F.col("all")).alias("cost")))
-        top = top.checkpoint()
-        cost = top.agg(F.sum("cost")).first()[0] or 0
-        outside = placed.join(top, "shingle").where("label != main")
-        if cost <= COMPARISONS * n_postings:
-            break
-        probes = outside.where(close_sizes("n", "probe_n")).select(F.col("grp").alias("a"), F.col("probe").alias("b")).distinct()
-        found = landed(linked(probes, sets), "near_duplicate_links")
-        if not found.limit(1).count():
-            break
-        links.append(found)
-        labels = connected_components(groups.where("set = grp").select(F.col("grp").alias("id")),
-                                      union(links[1:])).select(F.col("id").alias("grp"), F.col("component").alias("label"))
-        turn += 1
-    other = placed.select("shingle", F.col("grp").alias("grp_b"), F.col("n").alias("n_b"), F.col("label").alias("label_b"))
-    pairs = (outside.select("shingle", "grp", "n", "label").join(other, "shingle")
-             .where((F.col("label") != F.col("label_b")) & close_sizes("n", "n_b"))
-             .select(F.least("grp", "grp_b").alias("grp_a"), F.greatest("grp", "grp_b").alias("grp_b")).distinct())
-    member = lambda x: groups.select(F.col("grp").alias(f"grp_{x}"), F.col("set").alias(x))
-    links.append(linked(pairs.join(member("a"), "grp_a").join(member("b"), "grp_b").select("a", "b"), sets))
-    return union(links)
+        labels = connected_components(prefixed.select(F.col("set").alias("id")), union(links)).select(F.col("id").alias("set"), F.col("component").alias("label"))
+        placed = landed(prefixed.join(labels, "set"), "near_duplicate_labels")
+        members = placed.select("set", "label", F.explode("prefix").alias("shingle"))
+        apart = landed(members.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("shingle"), "near_duplicate_apart")
+        members = placed.withColumn("shingle", F.explode("prefix")).drop("prefix").join(broadcast_if_small(apart, 40), "shingle")
+        pairs = landed(members.withColumn("bucket", F.pmod("shingle", F.lit(1 << bits))).groupBy("bucket")
+                       .applyInArrow(closest(most), "a long, b long, more boolean").groupBy("a", "b").agg(F.max("more").alias("more")), "near_duplicate_pairs")
+        links.append(landed(linked(pairs, sets), "near_duplicate_links"))
+        if not pairs.where("more").limit(1).count():
+            return union(links)
+        most = 8 * most if links[-1].limit(1).count() else FAR  # the rest are hardly links: verify them all
 
 
 def union(frames: list[DataFrame]) -> DataFrame:
@@ -261,9 +309,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                      "near_duplicate_sizes")
     sets = landed(texts.select("text").mapInArrow(shingle_entries(bits), ENTRIES)
                   .groupBy("bucket").applyInArrow(shared_entries(bits), ENTRIES)
-                  .groupBy("bucket").applyInArrow(possible_sets, "set long, n long, shared array<long>"),
+                  .groupBy("bucket").applyInArrow(possible_sets, "set long, n long, bitmap array<long>, shared array<long>"),
                   "near_duplicate_sets")
-    merged = connected_components(sets.select(F.col("set").alias("id")), links_between_sets(sets))
+    merged = connected_components(sets.select(F.col("set").alias("id")), links_between_sets(sets, bits))
     first = (summary.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("first"))
              .join(merged.withColumnRenamed("id", "set"), "set", "left")
              .withColumn("component", F.coalesce("component", "set")))

@@ -34,9 +34,8 @@ def unpack(blobs: Iterable[bytes], width: int = 8) -> np.ndarray:
 
 
 def bucket_bits(spark: SparkSession) -> int:
-    """Buckets, as a power of two: about four for each shuffle partition, so
-    that their sizes even out."""
-    return min(16, max(4, int(spark.conf.get("spark.sql.shuffle.partitions")) * 4 - 1).bit_length())
+    """Buckets, as a power of two: one or two for each shuffle partition."""
+    return min(16, max(3, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()))
 
 
 def deal(bucket: np.ndarray, columns: dict[str, tuple[np.ndarray, int]]) -> pa.RecordBatch:

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timetabler.llm.packed import deal, gathered, unpack
+from timetabler.llm.packed import bucket_bits, deal, gathered, unpack
 from timetabler.llm.tables import documents, landed
 from timetabler.llm.words import mix, runs, slices, window_codes, window_starts, words_of
 
@@ -220,8 +220,7 @@ def repeats_removed(docs: DataFrame, respace: bool = False, doc_id: str = "doc_i
 
     A null text has no words and stays null (empty with ``respace``).  Repeated
     rows are copies of each other, so both lose their windows."""
-    spark = docs.sparkSession
-    bits = min(16, max(3, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()))
+    bits = bucket_bits(docs.sparkSession)
     group = F.pmod(F.coalesce(F.xxhash64(F.col(doc_id)) + F.when(F.col(doc_id).isNull(), F.xxhash64(text)).otherwise(0), F.lit(0)), F.lit(1 << bits)).cast("int")
     grouped = docs.select(group.alias("bucket"), F.col(text).alias("text"), F.struct(*[F.col(c) for c in docs.columns if c != text]).alias("row"))
     anchors = landed(grouped.select("bucket", "text").mapInArrow(anchor_entries(bits), ENTRIES)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from timetabler.session import new_run_dir
 
@@ -17,3 +18,9 @@ def landed(df: DataFrame, name: str) -> DataFrame:
 
 def documents(spark, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
+
+
+def broadcast_if_small(table: DataFrame, row_bytes: int, most_mb: int = 32) -> DataFrame:
+    """Mark a landed table for a broadcast join if it is small enough by count;
+    a larger one is left to Spark, which shuffles it."""
+    return F.broadcast(table) if table.count() * row_bytes <= most_mb << 20 else table
