@@ -273,7 +273,7 @@ def links_between_sets(sets: DataFrame, bits: int) -> DataFrame:
     centres = grouped.groupBy("key").agg(central).select("key", F.col("c.set").alias("b"), F.col("c.n").alias("n_b"))
     first = (grouped.join(centres, "key").where((F.col("set") != F.col("b")) & close_sizes("n", "n_b"))
              .select(F.least("set", "b").alias("a"), F.greatest("set", "b").alias("b")).distinct())
-    links, most = [landed(linked(first, sets), "near_duplicate_links")], 8
+    links, most = [landed(linked(first, sets), "near_duplicate_links")], 2
     while True:
         labels = connected_components(prefixed.select(F.col("set").alias("id")), union(links)).select(F.col("id").alias("set"), F.col("component").alias("label"))
         placed = landed(prefixed.join(labels, "set"), "near_duplicate_labels")

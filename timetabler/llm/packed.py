@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 #: Entries gathered in a task before they are dealt out to buckets.
-FLUSH = 1 << 20
+FLUSH = 1 << 18
 
 
 def pack(values: np.ndarray, width: int = 8) -> bytes:

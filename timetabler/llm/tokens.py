@@ -15,7 +15,7 @@ from pathlib import Path
 import numpy as np
 
 #: Distinct words that a Python worker remembers from one task to the next.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 500_000
 #: Id that ends a document.
 END_ID = 1
 
