@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One or two hour digits, then two minute digits and two second digits.
-TIME_PATTERN = r"^(\d{1,2}):(\d{2}):(\d{2})$"
+TIME_PATTERN = r"^(\d{1,2}):(\d{2}):(\d{2})\z"
 # The same, with minutes and seconds below 60: a well-formed GTFS time.
-VALID_TIME_PATTERN = r"^(\d{1,2}):([0-5]\d):([0-5]\d)$"
+VALID_TIME_PATTERN = r"^(\d{1,2}):([0-5]\d):([0-5]\d)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -37,18 +37,18 @@ def hhmm(c: Column | str) -> Column:
                   F.concat(F.lpad(_field(col, 1), 2, "0"), F.lit(":"), _field(col, 2)))
 
 
-def minute_of_day(c: Column | str) -> Column:
-    """Minutes since the start of the service day (seconds dropped); null
-    for unreadable text."""
+def clock_number(c: Column | str) -> Column:
+    """Hour and minute as written in one number (``8:75:00`` -> 875), which
+    sorts like the time; null for unreadable text."""
     col = _col(c)
-    return F.when(col.rlike(TIME_PATTERN), _field(col, 1).cast("int") * 60 + _field(col, 2).cast("int"))
+    return F.when(col.rlike(TIME_PATTERN), _field(col, 1).cast("int") * 100 + _field(col, 2).cast("int"))
 
 
-def minutes_to_hhmm(c: Column | str) -> Column:
-    """Minutes back to ``HH:MM`` with the hour padded and never wrapped."""
+def clock_text(c: Column | str) -> Column:
+    """A clock number back to ``HH:MM`` with the hour padded."""
     col = _col(c)
-    return F.when(col.isNotNull(), F.format_string("%02d:%02d", F.floor(col / 60).cast("int"),
-                                                   (col % 60).cast("int")))
+    return F.when(col.isNotNull(), F.format_string("%02d:%02d", F.floor(col / 100).cast("int"),
+                                                   (col % 100).cast("int")))
 
 
 def seconds(c: Column | str) -> Column:

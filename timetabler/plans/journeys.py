@@ -12,6 +12,7 @@ walking distance at the destination.
 from __future__ import annotations
 
 import math
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,8 +37,7 @@ def _walk_from(stops: DataFrame, lat: float, lon: float, max_walk_m: float, spee
 
 def plan_journeys(feed: Feed, origin: tuple[float, float], destination: tuple[float, float],
                   service_date=DEFAULT_DATE, depart: str = "08:00:00", max_walk_m: float = 600.0,
-                  walk_speed: float = 1.3, change_s: int = 120, transfer_radius_m: float = 300.0,
-                  max_rides: int = 4) -> DataFrame:
+                  walk_speed: float = 1.3, change_s: int = 120, transfer_radius_m: float = 300.0) -> DataFrame:
     """Pareto-optimal (rides, arrival) options from ``origin`` to
     ``destination`` (latitude, longitude) leaving at ``depart``."""
     spark = feed.stops.sparkSession
@@ -61,7 +61,7 @@ def plan_journeys(feed: Feed, origin: tuple[float, float], destination: tuple[fl
         F.lit(0).alias("rides"), (F.lit(t0) + F.ceil(direct / walk_speed)).cast("int").alias("arrival_s"),
         F.lit(None).cast("string").alias("alight_stop_id"), direct.alias("walk_to_destination_m"))
         .where(direct <= max_walk_m))
-    for rides in range(1, max_rides + 1):
+    for rides in count(1):  # until no arrival improves
         rode = relax(calls, frontier, 0 if rides == 1 else change_s)
         walked = (rode.join(footpaths, "stop_id")
                   .select(F.col("to_stop").alias("stop_id"), (F.col("arrival_s") + F.col("walk_s")).alias("arrival_s")))

@@ -43,7 +43,7 @@ def relax(calls: DataFrame, labels: DataFrame, change_s: int = 0) -> DataFrame:
 
 
 def earliest_arrival(feed: Feed, origin: str = "10010", service_date=DEFAULT_DATE,
-                     start: str = "08:00:00", max_rounds: int = 50) -> DataFrame:
+                     start: str = "08:00:00") -> DataFrame:
     """Earliest arrival in seconds at every stop reachable from ``origin``
     leaving at ``start``; transfers are at the same stop and take no time.
 
@@ -55,7 +55,7 @@ def earliest_arrival(feed: Feed, origin: str = "10010", service_date=DEFAULT_DAT
     calls = usable_calls(feed, service_date)
     # (stop_id, arrival_s, improved): improved marks the frontier.
     labels = spark.createDataFrame([(origin, t0, True)], "stop_id string, arrival_s int, improved boolean")
-    for _ in range(max_rounds):
+    while True:
         frontier = labels.where("improved").select("stop_id", "arrival_s")
         offered = (relax(calls, frontier).where(F.col("stop_id") != origin)
                    .select("stop_id", F.lit(None).cast("int").alias("old"), F.col("arrival_s").alias("new")))

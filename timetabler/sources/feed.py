@@ -41,12 +41,16 @@ KEY_COLUMNS = {
 # fields, leading and trailing blanks, and an empty header-only file.
 CSV_READ_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8",
                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-                    "multiLine": "false", "mode": "PERMISSIVE"}
+                    "multiLine": "true", "mode": "PERMISSIVE"}
 CSV_WRITE_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8",
                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                      "nullValue": "", "emptyValue": '""', "quoteAll": "false"}
 
 
+# A file whose text may hold line breaks is read by one task, so it stays small.
+CSV_FILE_ROWS = 1_000_000
+
+
 @dataclass(frozen=True)
 class Feed:
     """The five tables of one feed.  ``feed_key`` names an extra id column
@@ -134,7 +138,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "csv") -> None:
     for an empty table, and keeps blanks and quotes as they are."""
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.options(**CSV_WRITE_OPTIONS).csv(path)
+        writer.options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=CSV_FILE_ROWS).csv(path)
     elif fmt == "parquet":
         writer.parquet(path)
     else:

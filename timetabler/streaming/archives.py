@@ -30,7 +30,7 @@ def _ingested_paths(spark: SparkSession, out_dir: str, batch_id: int) -> DataFra
     report = f"{out_dir}/report"
     if not _jvm_path_exists(spark, report):
         return spark.createDataFrame([], "path string")
-    return spark.read.parquet(report).where(F.col("batch") != batch_id).select("path").distinct()
+    return spark.read.schema("path string, batch long").parquet(report).where(F.col("batch") != batch_id).select("path").distinct()
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
