@@ -113,10 +113,10 @@ def test_packing_keeps_every_token_and_all_limits(spark, ids, limits):
         by_document[p.doc_id].append(p)
         by_sequence[p.sequence_id].append(p)
     for i, r in enumerate(rows):
-        own = by_document[i]
-        assert b"".join(p.ids for p in own) == np.array(ids(r[1]), "<u4").tobytes()
+        own, want = by_document[i], ids(r[1])
+        assert b"".join(p.ids for p in own) == np.array(want, "<u4").tobytes()
         assert [p.start for p in own] == [0, *accumulate(p.length for p in own)][:-1]
-        assert all(p.ids_crc32 == zlib.crc32(p.ids) and p.doc_tokens == len(ids(r[1])) for p in own)
+        assert all(p.ids_crc32 == zlib.crc32(p.ids) and p.doc_tokens == len(want) for p in own)
     for own in by_sequence.values():
         own.sort(key=lambda p: p.offset)
         assert [p.offset for p in own] == [0, *accumulate(p.length for p in own)][:-1]
