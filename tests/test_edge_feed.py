@@ -6,10 +6,11 @@ import os
 
 import pytest
 
+from tests.conftest import data_dir
 from tests.edge_feed import TABLES, write_edge_feed
 from timetabler.plans.boards import (departure_board_by_code, departure_board_by_name,
                                      match_counts)
-from timetabler.plans.exports import write_board_array, write_board_document, write_board_json_lines
+from timetabler.plans.exports import write_board_array, write_board_document, write_board_json_lines, write_timetable_lines
 from timetabler.plans.lookups import stop_times_named
 from timetabler.plans.subset import read_published_feed, subset_feed, write_subset
 from timetabler.plans.timetable import timetable_lines, weekly_timetable
@@ -152,3 +153,16 @@ def test_route_directions_balance(spark, scratch_dir):
     weekdays = {("r1", d, 0, 1, 0, True) for d in range(5)}
     assert got == weekdays | {("r1", 6, 0, 2, 0, True), ("r2", 6, 1, 1, 1, False), ("r3", 6, 0, 1, 1, True),
                               ("r4", 6, 1, 0, 0, True), ("r5", 6, 1, 0, 0, True)}
+
+
+def test_timetable_lines_keep_key_order_over_part_files(spark, scratch_dir):
+    feed = read_feed(spark, data_dir("sf0.01"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        lines = [r.line for r in write_timetable_lines(feed, f"{scratch_dir}/lines").collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    rows = weekly_timetable(feed).collect()
+    assert len(lines) > 1
+    assert lines == ["|".join([r.route_short_name, r.stop_code, r.stop_name, str(r.day_index), ",".join(r.times)])
+                     for r in sorted(rows, key=lambda r: tuple(r)[:4])]

@@ -216,3 +216,9 @@ def test_timetable_lines_part_files_keep_key_order(spark, scratch_dir):
             written.extend(line.rstrip("\n") for line in handle)
     assert len(parts) > 1
     assert written == [r.line for r in lines.collect()]
+
+
+def test_near_pairs_across_the_date_line(spark):
+    points = spark.createDataFrame([("a", 10.0, 179.9999), ("b", 10.0, -179.9999), ("c", 10.0, 179.99), ("d", 10.0, 180.0)],
+                                   "id string, lat double, lon double")
+    assert {(r.a, r.b) for r in near_pairs(points, 150.0).collect()} == {("a", "b"), ("a", "d"), ("b", "d")}

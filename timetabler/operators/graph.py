@@ -36,7 +36,8 @@ def near_pairs(points: DataFrame, radius_m: float, cell_rows: int = 20_000) -> D
     longitude as ``radius_m`` is at the highest latitude of the band and its
     two neighbours, so any two points within ``radius_m`` of each other sit
     in adjacent cells; the width follows from the band number alone, and an
-    odd point near a pole widens only its own bands.
+    odd point near a pole widens only its own bands.  A whole number of cells
+    goes around each band, and the last one borders on the first.
 
     A crowded cell (more than ``cell_rows`` points) would put all of its
     candidate pairs into one task, so it is split into S blocks on each side
@@ -52,8 +53,11 @@ def near_pairs(points: DataFrame, radius_m: float, cell_rows: int = 20_000) -> D
         highest = F.least(F.greatest(F.abs((band - 1) * dlat), F.abs((band + 2) * dlat)), F.lit(89.0))
         return F.lit(dlat) / F.cos(F.radians(highest))
 
-    def cell_x(lon: Column, band: Column) -> Column:
-        return F.floor(lon / band_width(band)).cast("long")
+    def around(band: Column) -> Column:
+        return F.greatest(F.floor(F.lit(360.0) / band_width(band)), F.lit(1)).cast("long")
+
+    def cell_x(lon: Column, band: Column, step: int = 0) -> Column:
+        return F.pmod(F.floor((lon + 180) / 360 * around(band)).cast("long") + step, around(band))
 
     cells = (points.withColumn("cy", F.floor(F.col("lat") / dlat).cast("long"))
              .withColumn("cx", cell_x(F.col("lon"), F.col("cy"))))
@@ -63,12 +67,12 @@ def near_pairs(points: DataFrame, radius_m: float, cell_rows: int = 20_000) -> D
     splits = F.coalesce(F.col("_splits"), F.lit(1))
     every_block = F.explode(F.sequence(F.lit(0), splits - 1))
 
-    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
-                        for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
+    nearby = F.array_distinct(F.array(*[
+        F.struct((F.col("cy") + dy).alias("cy"), cell_x(F.col("lon"), F.col("cy") + dy, dx).alias("cx"))
+        for dy in (-1, 0, 1) for dx in (-1, 0, 1)]))
     probes = (cells.select(F.col("id").alias("a"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"),
-                           "cy", F.explode(offsets).alias("o"))
-              .withColumn("cy", F.col("cy") + F.col("o.dy"))
-              .select("a", "lat_a", "lon_a", "cy", (cell_x(F.col("lon_a"), F.col("cy")) + F.col("o.dx")).alias("cx"))
+                           F.explode(nearby).alias("cell"))
+              .select("a", "lat_a", "lon_a", "cell.cy", "cell.cx")
               .join(crowded, ["cy", "cx"], "left")
               .select("a", "lat_a", "lon_a", "cy", "cx",
                       F.pmod(F.xxhash64("a"), splits).cast("int").alias("pb"), every_block.alias("tb")))

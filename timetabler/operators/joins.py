@@ -18,11 +18,6 @@ def semi(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.join(right.select(key), key, "left_semi").select(*left.columns)
 
 
-def anti(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Rows of ``left`` whose ``key`` does not occur in ``right``."""
-    return left.join(right.select(key), key, "left_anti").select(*left.columns)
-
-
 def trips_of_routes(trips: DataFrame, routes: DataFrame) -> DataFrame:
     """Trips of the given routes, all columns unchanged, repeats kept."""
     return semi(trips, routes, "route_id")

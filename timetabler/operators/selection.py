@@ -8,7 +8,6 @@ case folding, Unicode normalisation or substring matching.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -20,21 +19,20 @@ from timetabler.functions.text import code_list, first_field, strip_ws
 Selector = Iterable[str] | DataFrame
 
 
-def _matches(df: DataFrame, column: str, values: Selector, feed_key: str | None = None) -> DataFrame:
+def _matches(df: DataFrame, column: str, values: Selector) -> DataFrame:
     if isinstance(values, DataFrame):
         other = values.withColumnRenamed(values.columns[-1], column)
-        keys = [feed_key, column] if feed_key and feed_key in other.columns else [column]
-        return df.join(other.select(*keys).distinct(), keys, "left_semi").select(*df.columns)
+        return df.join(other.select(column).distinct(), column, "left_semi").select(*df.columns)
     wanted = sorted({str(v) for v in values})
     if not wanted:
         return df.where(F.lit(False))
     return df.where(F.col(column).isin(wanted))
 
 
-def routes_named(routes: DataFrame, names: Selector, feed_key: str | None = None) -> DataFrame:
+def routes_named(routes: DataFrame, names: Selector) -> DataFrame:
     """Routes rows whose ``route_short_name`` equals one of ``names``,
     across all agencies, with every column unchanged."""
-    return _matches(routes, "route_short_name", names, feed_key)
+    return _matches(routes, "route_short_name", names)
 
 
 def stops_with_codes(stops: DataFrame, codes: Selector) -> DataFrame:
@@ -68,13 +66,11 @@ def service_filter(calendar: DataFrame, service_date, check_dates: bool = False)
     return cond
 
 
-def active_services(calendar: DataFrame, service_date, check_dates: bool = False,
-                    feed_key: str | None = None) -> DataFrame:
+def active_services(calendar: DataFrame, service_date, check_dates: bool = False) -> DataFrame:
     """Distinct service ids running on ``service_date``'s weekday.
 
     Validity dates are ignored unless ``check_dates`` is set."""
-    keys = ([feed_key] if feed_key else []) + ["service_id"]
-    return calendar.where(service_filter(calendar, service_date, check_dates)).select(*keys).distinct()
+    return calendar.where(service_filter(calendar, service_date, check_dates)).select("service_id").distinct()
 
 
 def watchlist_route_names(lines: DataFrame, line_col: str = "line",
@@ -88,7 +84,3 @@ def watchlist_route_names(lines: DataFrame, line_col: str = "line",
     return (lines.select(*group_cols, name.alias("route_short_name"))
             .where(F.col("route_short_name") != "")
             .distinct())
-
-
-def today(session_date: dt.date | None = None) -> dt.date:
-    return session_date or dt.date.today()

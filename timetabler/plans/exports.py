@@ -19,7 +19,7 @@ from timetabler.plans.boards import (CODE_BOARD_ORDER, DEFAULT_DATE, DEFAULT_NAM
                                      departure_board_by_name)
 from timetabler.plans.subset import publish_feed, read_published_feed, subset_feed, watchlist_names
 from timetabler.plans.timetable import timetable_lines, weekly_timetable
-from timetabler.session import new_run_dir
+from timetabler.session import new_run_dir, shared_dir
 from timetabler.sources.feed import Feed, read_feed
 from timetabler.sources.sinks import (board_array, board_document, numbered_board,
                                       read_board_array, read_board_document, write_json_lines,
@@ -57,9 +57,12 @@ def write_board_json_lines(feed: Feed, out_path: str, route_names: Selector = DE
 
 def write_timetable_lines(feed: Feed, out_path: str, route_names: Selector = DEFAULT_ROUTES,
                           stop_codes: Selector = DEFAULT_STOP_CODES) -> DataFrame:
-    """Write the weekly timetable as ``|``-delimited lines in key order."""
-    write_lines(timetable_lines(weekly_timetable(feed, route_names, stop_codes)), out_path)
-    return feed.routes.sparkSession.read.text(out_path).withColumnRenamed("value", "line")
+    """Write the weekly timetable as ``|``-delimited lines in key order, and
+    return the lines in that order."""
+    shared_dir(feed.routes.sparkSession)
+    lines = timetable_lines(weekly_timetable(feed, route_names, stop_codes).checkpoint())
+    write_lines(lines, out_path)
+    return lines
 
 
 def route_watch_run(spark: SparkSession, feed: Feed, route_names: Selector, out_dir: str,

@@ -53,16 +53,13 @@ CSV_FILE_ROWS = 1_000_000
 
 @dataclass(frozen=True)
 class Feed:
-    """The five tables of one feed.  ``feed_key`` names an extra id column
-    (such as the archive path) that belongs in every join when ids are local
-    to each archive."""
+    """The five tables of one feed."""
 
     routes: DataFrame
     trips: DataFrame
     stop_times: DataFrame
     stops: DataFrame
     calendar: DataFrame
-    feed_key: str | None = None
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -73,10 +70,6 @@ class Feed:
     def with_tables(self, **tables: DataFrame) -> "Feed":
         return replace(self, **tables)
 
-    def keys(self, *columns: str) -> list[str]:
-        """Join keys, with the feed key in front when the feed has one."""
-        return ([self.feed_key] if self.feed_key else []) + list(columns)
-
 
 def _jvm_path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm

@@ -58,6 +58,19 @@ def write_json_value(df: DataFrame, column: str | None, path: str) -> None:
         "overwrite").option("encoding", "UTF-8").text(path)
 
 
+def write_feed_documents(boards: DataFrame, feeds: DataFrame, order: tuple[str, ...], path: str,
+                         run_time: dt.datetime | None = None) -> None:
+    """Write one stamped board document for each row of ``feeds``, replacing
+    earlier output: ``feed`` and ``update_time`` with the feed's ``results``,
+    an empty list if ``boards`` has none."""
+    results = boards.groupBy("feed").agg(ordered_records(boards, order).alias("results"))
+    empty = F.array().cast(f"array<{DEPARTURE_SCHEMA}>")
+    document = F.struct("feed", F.lit(iso_stamp(run_time)).alias("update_time"),
+                        F.coalesce("results", empty).alias("results"))
+    (feeds.join(results, "feed", "left").select(F.to_json(document, JSON_OPTIONS).alias("value"))
+     .write.mode("overwrite").option("encoding", "UTF-8").text(path))
+
+
 def read_board_document(spark: SparkSession, path: str) -> DataFrame:
     schema = f"struct<update_time:string,results:array<{DEPARTURE_SCHEMA}>>"
     return spark.read.text(path).select(F.from_json("value", schema).alias("d")).select("d.*")

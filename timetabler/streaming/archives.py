@@ -57,7 +57,8 @@ def start_archive_ingest(stream: DataFrame, out_dir: str, checkpoint_dir: str,
 
 def ingest_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """(path, table_name, status, row_count) over every batch so far."""
-    return spark.read.parquet(f"{out_dir}/report").select("path", "table_name", "status", "row_count")
+    schema = "path string, table_name string, status string, row_count long, batch long"
+    return spark.read.schema(schema).parquet(f"{out_dir}/report").drop("batch")
 
 
 def start_version_upsert(stream: DataFrame, store_dir: str, checkpoint_dir: str,
