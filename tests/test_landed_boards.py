@@ -4,11 +4,16 @@ for these tests."""
 import datetime as dt
 import json
 
+import pandas as pd
 import pytest
 
+from tests import brute
+from tests.conftest import data_dir
 from tests.test_archives import _zip
 from timetabler.plans import ingest
-from timetabler.plans.landed_boards import landed_feed_boards
+from timetabler.plans.boards import DEFAULT_ROUTES
+from timetabler.plans.ingest import read_archives
+from timetabler.plans.landed_boards import LANDED_STOP_CODES, landed_feed_boards
 
 SATURDAY = dt.date(2026, 8, 22)
 
@@ -64,3 +69,28 @@ def test_store_survives_a_stop(spark, scratch_dir, monkeypatch):
 def test_store_without_a_usable_archive(spark, scratch_dir):
     landed = archives(spark, ("/in/e/1.zip", 1, b"no archive"))
     assert landed_feed_boards(landed, f"{scratch_dir}/store", f"{scratch_dir}/out").collect() == []
+
+
+def test_boards_match_python(spark, scratch_dir):
+    landed = pd.read_parquet(f"{data_dir('sf0.01')}/feed_archives.parquet")
+    newest = {}
+    for row in landed.sort_values(["modification_time", "path"]).itertuples():
+        members = brute.archive_members(row.content)
+        if members is not None:
+            newest[row.path.rsplit("/", 1)[0]] = members
+    want = {}
+    for feed, members in newest.items():
+        routes, trips, calls, stops, calendar = (members.get(t, []) for t in ("routes", "trips", "stop_times", "stops", "calendar"))
+        names = {r["route_id"]: r["route_short_name"] for r in routes if r["route_short_name"] in DEFAULT_ROUTES}
+        places = {s["stop_id"] for s in stops if s["stop_code"] in LANDED_STOP_CODES}
+        running = {c["service_id"] for c in calendar if c.get("saturday") == "1"}
+        chosen = {t["trip_id"]: names[t["route_id"]] for t in trips if t["route_id"] in names and t["service_id"] in running}
+        departures = {(chosen[c["trip_id"]], c["departure_time"], c["stop_id"]) for c in calls
+                      if c["trip_id"] in chosen and c["stop_id"] in places}
+        if departures:
+            want[feed] = sorted(d[:2] for d in departures)
+    got = {}
+    for r in landed_feed_boards(read_archives(spark, data_dir("sf0.01")), f"{scratch_dir}/store", f"{scratch_dir}/out",
+                                service_date=SATURDAY).collect():
+        got.setdefault(r.feed, []).append((r.route_short_name, r.departure_time))
+    assert want and {feed: sorted(rows) for feed, rows in got.items()} == want

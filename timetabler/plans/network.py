@@ -15,6 +15,7 @@ from timetabler.functions.times import hms, hour_of, seconds
 from timetabler.operators.selection import active_services
 from timetabler.plans.boards import DEFAULT_DATE, dedup_departures
 from timetabler.plans.calendar_jobs import service_days
+from timetabler.session import new_run_dir
 from timetabler.sources.feed import Feed, read_feed
 
 
@@ -365,13 +366,10 @@ def read_all_stop_boards(spark: SparkSession, path: str) -> DataFrame:
 
 
 def all_stop_boards_job(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every coded stop's board and return the boards.  The rows are
-    returned from the plan rather than read back: reading back would list
-    one folder per stop code again only to return the same rows
-    (``read_all_stop_boards`` does that when the files are wanted)."""
-    from timetabler.session import shared_dir
-
-    path = out_dir or f"{shared_dir(spark)}/all_stop_boards"
-    boards = all_stop_boards(read_feed(spark, feed_dir))
+    """Write every coded stop's board and return the boards.  They are worked
+    out once, for both the files and the returned rows; reading the files back
+    (``read_all_stop_boards``) would list one folder per stop code."""
+    path = out_dir or new_run_dir(spark, "all_stop_boards")
+    boards = all_stop_boards(read_feed(spark, feed_dir)).checkpoint()
     write_all_stop_boards(boards, path)
     return boards
