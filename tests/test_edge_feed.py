@@ -10,9 +10,10 @@ from tests.conftest import data_dir
 from tests.edge_feed import TABLES, write_edge_feed
 from timetabler.plans.boards import (departure_board_by_code, departure_board_by_name,
                                      match_counts)
-from timetabler.plans.exports import write_board_array, write_board_document, write_board_json_lines, write_timetable_lines
+from timetabler.plans.exports import (board_document_job, route_watch_run_job, write_board_array, write_board_document,
+                                      write_board_json_lines, write_timetable_lines)
 from timetabler.plans.lookups import stop_times_named
-from timetabler.plans.subset import read_published_feed, subset_feed, write_subset
+from timetabler.plans.subset import read_published_feed, subset_feed, watchlist_names, write_subset
 from timetabler.plans.timetable import timetable_lines, weekly_timetable
 from timetabler.sources.feed import read_feed
 
@@ -166,3 +167,13 @@ def test_timetable_lines_keep_key_order_over_part_files(spark, scratch_dir):
     assert len(lines) > 1
     assert lines == ["|".join([r.route_short_name, r.stop_code, r.stop_name, str(r.day_index), ",".join(r.times)])
                      for r in sorted(rows, key=lambda r: tuple(r)[:4])]
+
+
+def test_watch_run_takes_stops_date_and_run_time(spark, scratch_dir):
+    """The run over a watchlist gives the board of the whole feed for the
+    same routes, stops and date."""
+    stops, when = ["20030", "20033"], dt.datetime(2026, 8, 21, 5, 30)
+    run = route_watch_run_job(spark, data_dir("sf0.001"), 1, f"{scratch_dir}/run", stops, FRI, when).collect()
+    names = [r.route_short_name for r in watchlist_names(spark, data_dir("sf0.001"), 1).collect()]
+    board = board_document_job(spark, data_dir("sf0.001"), f"{scratch_dir}/board", names, stops, FRI, when).collect()
+    assert run == board and run[0].results and run[0].update_time.startswith("2026-08-21T05:30:00")

@@ -81,8 +81,11 @@ def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
     return out_dir or new_run_dir(spark, name)
 
 
-def board_document_job(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
-    return write_board_document(read_feed(spark, feed_dir), _out(spark, "board_document", out_dir))
+def board_document_job(spark: SparkSession, feed_dir: str, out_dir: str | None = None,
+                       route_names: Selector = DEFAULT_ROUTES, stop_codes: Selector = DEFAULT_STOP_CODES,
+                       service_date=DEFAULT_DATE, run_time: dt.datetime | None = None) -> DataFrame:
+    return write_board_document(read_feed(spark, feed_dir), _out(spark, "board_document", out_dir),
+                                route_names, stop_codes, service_date, run_time)
 
 
 def board_array_job(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -97,7 +100,9 @@ def timetable_lines_job(spark: SparkSession, feed_dir: str, out_dir: str | None
     return write_timetable_lines(read_feed(spark, feed_dir), _out(spark, "timetable_lines", out_dir))
 
 
-def route_watch_run_job(spark: SparkSession, feed_dir: str, list_id: int = 1,
-                        out_dir: str | None = None) -> DataFrame:
+def route_watch_run_job(spark: SparkSession, feed_dir: str, list_id: int = 1, out_dir: str | None = None,
+                        stop_codes: Selector = DEFAULT_STOP_CODES, service_date=DEFAULT_DATE,
+                        run_time: dt.datetime | None = None) -> DataFrame:
     names = watchlist_names(spark, feed_dir, list_id)
-    return route_watch_run(spark, read_feed(spark, feed_dir), names, _out(spark, "route_watch_run", out_dir))
+    return route_watch_run(spark, read_feed(spark, feed_dir), names, _out(spark, "route_watch_run", out_dir),
+                           stop_codes, service_date, run_time)
