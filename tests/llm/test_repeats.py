@@ -42,6 +42,16 @@ def test_passages_that_branch_and_overlap(spark):
     check(spark, rows)
 
 
+def test_two_copies_and_a_part(spark):
+    """A part ends inside a passage that doesn't branch in the whole copies."""
+    rows = []
+    for n in range(35, 121):
+        for part in (slice(n), slice(120 - n, None)):
+            words = [f"w{len(rows)}.{i}" for i in range(120)]
+            rows += [(len(rows) + k, " ".join(w), "en", "a", 0) for k, w in enumerate((words, words, words[part]))]
+    check(spark, rows)
+
+
 def test_documents_keep_their_columns(spark):
     docs = documents(spark).withColumnRenamed("lang", "n_words")
     left = without_repeats(docs)

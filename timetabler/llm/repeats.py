@@ -171,15 +171,20 @@ def among(codes: np.ndarray, found: np.ndarray) -> np.ndarray:
 
 
 def open_windows(bits: int) -> Callable:
-    """Of one group, the windows that may be repeats but lie in no certain
-    path, as entries by the hash of their words."""
+    """Of one group, the windows that may be repeats but aren't certain in all
+    their places, as entries by the hash of their words.
+
+    A window in a certain path is certain wherever it occurs only if its own
+    lowest anchor is straight.  Otherwise it may end a text elsewhere, and that
+    place has to find this one."""
     def run(key: tuple, docs: pa.Table, back: pa.Table) -> pa.Table:
         straight, branching, _ = answers(back)
         held = []
         for _, texts in slices(docs["text"].combine_chunks()) if len(docs) and len(back) else ():
             found = Anchors(texts)
             low = found.lowest[found.starts]
-            maybe = (among(low, straight) | among(low, branching)) & ~found.certain(among(found.hash, straight))
+            own = among(low, straight)
+            maybe = among(low, branching) | own & ~found.certain(among(found.hash, straight))
             held.append(window_codes(found.codes, WINDOW)[found.starts[maybe]])
         codes = np.concatenate(held) if held else np.empty(0, dtype=np.uint64)
         return pa.Table.from_batches([entries(codes, np.zeros_like(codes), np.full(len(codes), key[0].as_py()), bits)])
