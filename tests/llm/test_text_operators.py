@@ -50,6 +50,21 @@ def test_bad_host_loses_all_documents(spark):
     assert kept == {*(r[0] for r in rows[:360]), 9000, 9002}
 
 
+def test_symbols_and_repeated_lines_reject_texts_and_hosts(spark):
+    # junk made up for the test
+    words = [f"w{i}" for i in range(60)]
+    lines = [" ".join(words[i:i + 10]) for i in range(0, 60, 10)]
+    good, few = " ".join(words), " ".join(words) + " ******"
+    junk, cells = "$$$ ".join(words), " | ".join(words)
+    menu, footer = "\n".join(f"{line}\nread more" for line in lines), f"read more\n{good}\nread more"
+    texts = {1: good, 2: few, 3: few + "*", 4: junk, 5: cells, 6: menu, 7: "\n".join([*lines, lines[0]]), 8: footer}
+    rows = [(i, t, "en", None, 0) for i, t in texts.items()]
+    rows += [(h * 100 + i, good if h < 9 or i < 2 else junk, "en", f"host{h}", 0) for h in range(1, 10) for i in range(40)]
+    found = {r.doc_id: r.quality for r in quality.with_quality(documents(spark, rows)).collect()}
+    assert not any(q.base_failed for q in found.values())
+    assert {i for i, q in found.items() if q.kept} == {1, 2, 7, 8, *(r[0] for r in rows[8:-40])}
+
+
 def test_fingerprints_and_edits(spark):
     rows = [r for r in odd_documents()[:-3]]
     found = {r.doc_id: r for r in fingerprints.edit_fingerprints(documents(spark, rows)).collect()}

@@ -1,9 +1,11 @@
 """Quality rules for documents and for the hosts they come from.
 
-Every text is measured and held against two rules of its own.  The failures
-are then counted per host, each host's failure rate is drawn towards the rate
-of all hosts by a beta prior fitted to them, and a host that still fails more
-often than not loses all its documents."""
+Every text is measured and held against rules of its own: two base rules for
+its length and repeated words, and two for symbols and repeated lines.  A text
+that breaks one is dropped.  The failures are also counted per host, each
+host's failure rate is drawn towards the rate of all hosts by a beta prior
+fitted to them, and a host that still fails more often than not loses all its
+documents."""
 
 from __future__ import annotations
 
@@ -18,10 +20,16 @@ from timetabler.llm.words import GAP, runs, slices, window_codes, window_starts,
 #: A text with fewer words fails, and so does one with a larger share (per
 #: cent) of its words in repeated three-word windows.
 LEAST_WORDS, MOST_REPEATED = 50, 50
+#: So does one with more symbols per 100 words, or with more than one in
+#: ``LINES_PER_REPEAT`` lines equal to an earlier one.  One repeat in three
+#: lines is still common in good short texts.
+MOST_SYMBOLS, LINES_PER_REPEAT = 10, 3
 #: A host is rejected when its shrunk failure rate is above this.
 WORST_HOST = 0.5
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+#: Needed for the rules, but not part of the result.
+LINES = "n_lines long"
 REPEAT_WINDOW = 3
 
 _SYMBOL = np.zeros(256, dtype=bool)
@@ -32,7 +40,7 @@ _CHARACTER[0x80:0xC0] = False
 
 
 def measured(texts: pa.Array) -> list[np.ndarray]:
-    """The columns of ``MEASURES`` for a slice of texts."""
+    """The columns of ``MEASURES`` and ``LINES`` for a slice of texts."""
     words = words_of(texts)
     n_words, owner = words.counts(), words.texts()
 
@@ -49,32 +57,39 @@ def measured(texts: pa.Array) -> list[np.ndarray]:
     for k in range(REPEAT_WINDOW):
         covered[twice + k] = True
     repeated = np.bincount(owner[covered], minlength=len(texts))
-    return [n_words, per_text(_CHARACTER[words.data]), per_text(_SYMBOL[words.data]),
-            np.array([repeated_lines(t) for t in texts.to_pylist()], dtype=np.int64), repeated]
+    n_lines, n_dup_lines = np.array([line_counts(t) for t in texts.to_pylist()], dtype=np.int64).T
+    return [n_words, per_text(_CHARACTER[words.data]), per_text(_SYMBOL[words.data]), n_dup_lines, repeated, n_lines]
 
 
-def repeated_lines(text: str | None) -> int:
+def line_counts(text: str | None) -> tuple[int, int]:
+    """The lines that aren't blank, and how many of them repeat an earlier one."""
     lines = [line for line in (text or "").split("\n") if line.strip(" \t\n\v\f\r")]
-    return len(lines) - len(set(lines))
+    return len(lines), len(lines) - len(set(lines))
 
 
 def measured_column(texts: pa.Array) -> pa.Array:
     parts = [measured(part) for _, part in slices(texts)]
-    columns = [np.concatenate(x) for x in zip(*parts)] if parts else [np.empty(0, np.int64)] * 5
+    columns = [np.concatenate(x) for x in zip(*parts)] if parts else [np.empty(0, np.int64)] * 6
     return pa.StructArray.from_arrays([pa.array(x.astype(np.int64)) for x in columns],
-                                      names=[x.split()[0] for x in MEASURES.split(", ")])
+                                      names=[x.split()[0] for x in f"{MEASURES}, {LINES}".split(", ")])
 
 
 def measures(text: str) -> Column:
-    return F.arrow_udf(measured_column, MEASURES)(text)
+    return F.arrow_udf(measured_column, f"{MEASURES}, {LINES}")(text)
 
 
 def fails(found: str) -> Column:
-    """Whether the measures in struct column ``found`` break a text's own rules."""
+    """Whether the measures in struct column ``found`` break a base rule."""
     words = F.col(f"{found}.n_words")
     return (words < LEAST_WORDS) | (100 * F.col(f"{found}.n_repeat_words") > MOST_REPEATED * words)
 
 
+def breaks_rules(found: str) -> Column:
+    """Whether they break any of a text's own rules."""
+    return (fails(found) | (100 * F.col(f"{found}.n_symbols") > MOST_SYMBOLS * F.col(f"{found}.n_words"))
+            | (LINES_PER_REPEAT * F.col(f"{found}.n_dup_lines") > F.col(f"{found}.n_lines")))
+
+
 def host_rates(judged: DataFrame) -> DataFrame:
     """(host, failure_rate) of rows (host, failed); rows without a host are
     left out.  The prior is the beta distribution with the mean and variance
@@ -97,12 +112,13 @@ def with_quality(docs: DataFrame, text: str = "text", host: str = "source", name
     A null or blank text has no words and fails.  A row without a host is
     judged by its own text only.  Repeated rows count as often as they occur.
     A column that is already called ``name`` is replaced."""
-    rates = host_rates(docs.select(F.col(host).alias("host"), measures(text).alias("m")).select("host", fails("m").alias("failed")))
+    rates = host_rates(docs.select(F.col(host).alias("host"), measures(text).alias("m")).select("host", breaks_rules("m").alias("failed")))
     hosts = landed(rates, "host_rates").select(F.col("host").alias("_host"), F.col("failure_rate").alias("_rate"))
     found = docs.withColumn(name, measures(text))
-    fine = ~fails(name) & (F.coalesce("_rate", F.lit(0.0)) <= WORST_HOST)
+    fine = ~breaks_rules(name) & (F.coalesce("_rate", F.lit(0.0)) <= WORST_HOST)
     return (found.join(hosts, found[host] == hosts["_host"], "left")
-            .withColumn(name, F.struct(f"{name}.*", fails(name).alias("base_failed"), F.col("_rate").alias("failure_rate"), fine.alias("kept")))
+            .withColumn(name, F.struct(*[f"{name}.{x.split()[0]}" for x in MEASURES.split(", ")], fails(name).alias("base_failed"),
+                                       F.col("_rate").alias("failure_rate"), fine.alias("kept")))
             .drop("_host", "_rate"))
 
 
