@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from timetabler.session import shared_dir
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add a 1-based ``name`` following ``order`` over the whole DataFrame.
+def number_rows(df: DataFrame, order: list[Column], name: str = "position", dtype: str = "int") -> DataFrame:
+    """Add a 1-based ``name`` of type ``dtype`` following ``order`` over the whole DataFrame.
 
     The rows are range-partitioned on the order, numbered inside each range
     and shifted by the row counts of the ranges before it.  Only one count per
@@ -24,7 +24,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> D
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     return (local.join(F.broadcast(offsets), "_range")
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast(dtype))
             .drop("_range", "_local", "_offset"))
 
 
