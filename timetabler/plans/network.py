@@ -207,6 +207,13 @@ def trip_durations(feed: Feed) -> DataFrame:
                     (F.col("_last_arr") - F.col("_first_dep")).cast("int").alias("duration_s")))
 
 
+def trip_patterns(stop_times: DataFrame) -> DataFrame:
+    """(trip_id, stops): the stops of each trip in order, a repeated call once."""
+    calls = stop_times.select("trip_id", "stop_sequence", "stop_id").distinct()
+    return calls.groupBy("trip_id").agg(F.transform(F.sort_array(F.collect_list(F.struct("stop_sequence", "stop_id"))),
+                                                    lambda x: x["stop_id"]).alias("stops"))
+
+
 def trip_stop_patterns(feed: Feed) -> DataFrame:
     """Distinct ordered stop patterns per route and direction, with the
     number of trips following each."""

@@ -107,3 +107,14 @@ def write_lines(lines: DataFrame, path: str) -> None:
     ranges; each is written by its own task, and the part files read in name
     order give the line order.  No single task writes every line."""
     lines.write.mode("overwrite").option("encoding", "UTF-8").text(path)
+
+
+def write_geojson_lines(lines: DataFrame, points: str, path: str) -> None:
+    """Write each row as a GeoJSON feature on a line of its own, replacing
+    earlier output.  ``points`` is an array of (lon, lat); fewer than two make
+    no line, so such a feature has a null geometry.  The other columns become
+    its properties."""
+    positions = F.transform(points, lambda p: F.array(p["lon"], p["lat"]))
+    geometry = F.when(F.size(points) > 1, F.struct(F.lit("LineString").alias("type"), positions.alias("coordinates")))
+    feature = F.struct(F.lit("Feature").alias("type"), geometry.alias("geometry"), F.struct(*[c for c in lines.columns if c != points]).alias("properties"))
+    lines.select(F.to_json(feature, JSON_OPTIONS).alias("value")).write.mode("overwrite").option("encoding", "UTF-8").text(path)
