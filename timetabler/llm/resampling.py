@@ -28,7 +28,8 @@ from timetabler.llm.tables import documents, landed
 from timetabler.operators.ordering import number_rows
 
 BUCKETS = 10_000
-#: Entries of the broadcast vocabulary at most: words, pairs, and bytes of a word.
+#: A word or pair is frequent if it makes up at least one in so many of all
+#: counted ones, so there can't be more than that; and bytes of a word at most.
 HEAD_WORDS, HEAD_PAIRS, HEAD_BYTES = 50_000, 50_000, 64
 #: Bytes of a text that are cut into words at once, and counts held in a task.
 BLOCK, HELD = 1 << 20, 200_000
@@ -99,10 +100,12 @@ def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def vocabulary(texts: DataFrame, longest: int) -> Vocabulary:
-    """The commonest words and pairs of a text column, counted over all rows.
-    Pairs are counted among the common words only."""
+    """The frequent words and pairs of a text column, counted over all rows.
+    Pairs are counted among the frequent words only."""
     def commonest(counts: DataFrame, keys: list[str], most: int) -> list:
-        return (counts.groupBy(*keys).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), *keys).limit(most).select(*keys).collect())
+        found = landed(counts.groupBy(*keys).agg(F.sum("n").alias("n")), "importance_counts")
+        total = found.agg(F.sum("n")).first()[0] or 0
+        return found.where(F.col("n") * most >= total).select(*keys).collect()
 
     head = commonest(texts.mapInArrow(word_counts, "word binary, n long"), ["word"], HEAD_WORDS)
     states = States((bytes(r.word), zlib.crc32(r.word)) for r in head)
