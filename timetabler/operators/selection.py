@@ -2,8 +2,9 @@
 
 A selector is a Python list (a short literal list, compiled into an ``IN``
 set) or a one-column DataFrame (joined as the right side of a semi join, so
-it is never collected to the driver).  Matching is exact text: no trimming,
-case folding, Unicode normalisation or substring matching.
+it is never collected to the driver).  Both sides are compared as text, so a
+column read as numbers still matches.  There is no trimming, case folding,
+Unicode normalisation or substring matching.
 """
 
 from __future__ import annotations
@@ -21,12 +22,12 @@ Selector = Iterable[str] | DataFrame
 
 def _matches(df: DataFrame, column: str, values: Selector) -> DataFrame:
     if isinstance(values, DataFrame):
-        other = values.withColumnRenamed(values.columns[-1], column)
-        return df.join(other.select(column).distinct(), column, "left_semi").select(*df.columns)
+        wanted = values.select(F.col(values.columns[-1]).cast("string").alias("_wanted")).distinct()
+        return df.join(wanted, F.col(column).cast("string") == F.col("_wanted"), "left_semi")
     wanted = sorted({str(v) for v in values})
     if not wanted:
         return df.where(F.lit(False))
-    return df.where(F.col(column).isin(wanted))
+    return df.where(F.col(column).cast("string").isin(wanted))
 
 
 def routes_named(routes: DataFrame, names: Selector) -> DataFrame:

@@ -244,22 +244,20 @@ def station_departures(feed: Feed, service_date=DEFAULT_DATE) -> DataFrame:
 
 def stop_pair_segments(feed: Feed) -> DataFrame:
     """Links between consecutive stops of each trip: trips running each link
-    and the range of scheduled run times.  Consecutive rows are found by a
-    range-partitioned neighbour search, so a very long trip never lands in
-    one task."""
-    from timetabler.operators.ordering import with_next
-
-    rows = (feed.stop_times.distinct()
-            .select("trip_id", "stop_sequence", "stop_id", seconds("arrival_time").alias("arr_s"),
-                    seconds("departure_time").alias("dep_s"), F.lit(True).alias("present")))
-    order = [F.col("stop_sequence"), F.col("stop_id"), F.col("arr_s"), F.col("dep_s")]
-    paired = with_next(rows, "trip_id", order, ["stop_id", "arr_s", "present"])
-    links = (paired.where(F.col("next_present").isNotNull())
-             .select("trip_id", F.col("stop_id").alias("from_stop_id"), F.col("next_stop_id").alias("to_stop_id"),
-                     (F.col("next_arr_s") - F.col("dep_s")).alias("run_s")))
+    and the range of scheduled run times.
+
+    Calls are dealt out by trip once.  Dropping repeated rows, finding the next
+    call and reducing each trip to one row for each of its links all happen
+    within that partitioning; only the final sums move again."""
+    rows = (feed.stop_times.repartition("trip_id").distinct()
+            .select("trip_id", "stop_sequence", "stop_id", seconds("arrival_time").alias("arr_s"), seconds("departure_time").alias("dep_s")))
+    onwards = Window.partitionBy("trip_id").orderBy("stop_sequence", "stop_id", "arr_s", "dep_s")
+    links = (rows.select("trip_id", F.col("stop_id").alias("from_stop_id"), F.lead("stop_id").over(onwards).alias("to_stop_id"),
+                         (F.lead("arr_s").over(onwards) - F.col("dep_s")).alias("run_s"))
+             .where(F.col("to_stop_id").isNotNull())
+             .groupBy("trip_id", "from_stop_id", "to_stop_id").agg(F.min("run_s").alias("least"), F.max("run_s").alias("most")))
     return links.groupBy("from_stop_id", "to_stop_id").agg(
-        F.countDistinct("trip_id").alias("trips"), F.min("run_s").cast("int").alias("min_run_s"),
-        F.max("run_s").cast("int").alias("max_run_s"))
+        F.count(F.lit(1)).alias("trips"), F.min("least").cast("int").alias("min_run_s"), F.max("most").cast("int").alias("max_run_s"))
 
 
 def agency_route_counts(feed: Feed) -> DataFrame:
