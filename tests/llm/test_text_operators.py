@@ -105,6 +105,13 @@ def test_language_of_odd_texts(spark):
     assert [r.found.lang_pred for r in documents(spark).select(language.predicted(none, "text").alias("found")).collect()] == ["und"] * len(odd_documents())
 
 
+def test_rare_language_is_learned_beside_a_common_one(spark, monkeypatch):
+    monkeypatch.setattr(language, "MOST_LABELLED", 40)
+    rows = [(i, f"the cat number {i} and the dog", "en", None, 0) for i in range(4000)] + [(-1, "kissa ja koira istuvat", "fi", None, 0)]
+    model = language.language_filter(documents(spark, rows))
+    assert model.predict(["koira ja kissa", "the dog"])[0] == ["fi", "en"]
+
+
 @pytest.fixture(scope="module")
 def ids():
     from tokenizers import Tokenizer

@@ -8,6 +8,7 @@ language with most of them wins."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from timetabler.llm.tables import documents
 from timetabler.llm.words import slices
 
-#: Labelled documents that the profiles are made from at most, picked by a
-#: hash of their text, and n-grams in a profile.
+#: Labelled documents that the profiles are made from at most, an equal part for
+#: each language, picked by a hash of their text; and n-grams in a profile.
 MOST_LABELLED, PROFILE = 30_000, 20_000
 SLOT_BITS = 20
 #: Odd multipliers of the filter's hash functions.
@@ -84,8 +85,10 @@ def language_filter(labelled: DataFrame) -> LanguageFilter:
     any such row the filter knows no language."""
     labelled = labelled.select("lang", "text").where("lang is not null and text is not null")
     sizes = {lang: n for lang, n in labelled.groupBy("lang").count().collect()}
-    share = min(1.0, MOST_LABELLED / max(1, sum(sizes.values())))
-    some = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    part = max(1, MOST_LABELLED // max(1, len(sizes)))
+    large = {lang: int((1 << 20) * part / n) + 1 for lang, n in sizes.items() if n > part}
+    pick = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
+    some = labelled.where(F.coalesce(pick < F.element_at(F.from_json(F.lit(json.dumps(large)), "map<string,int>"), F.col("lang")), F.lit(True)))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     rows = (some.mapInArrow(gram_counts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= PROFILE).select("lang", "gram").toPandas())
