@@ -222,3 +222,12 @@ def test_near_pairs_across_the_date_line(spark):
     points = spark.createDataFrame([("a", 10.0, 179.9999), ("b", 10.0, -179.9999), ("c", 10.0, 179.99), ("d", 10.0, 180.0)],
                                    "id string, lat double, lon double")
     assert {(r.a, r.b) for r in near_pairs(points, 150.0).collect()} == {("a", "b"), ("a", "d"), ("b", "d")}
+
+
+def test_stop_board_files_keep_an_empty_code(spark, scratch_dir):
+    from timetabler.plans.network import read_all_stop_boards, write_all_stop_boards
+
+    rows = [("", "60", "8:00:00", "A", 1), ("01", None, "9:00:00", "B", None)]
+    board = spark.createDataFrame(rows, "stop_code string, route_short_name string, departure_time string, stop_name string, direction_id int")
+    write_all_stop_boards(board, scratch_dir)
+    assert sorted(map(tuple, read_all_stop_boards(spark, scratch_dir).collect())) == rows

@@ -363,11 +363,12 @@ def agency_route_counts_job(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def read_all_stop_boards(spark: SparkSession, path: str) -> DataFrame:
-    """The written boards back as rows; the stop code comes from the folder."""
+    """The written boards back as rows; the stop code comes from the folder.
+    Boards have no null code, so the folder without a value holds the empty one."""
     schema = ("route_short_name string, departure_time string, stop_name string, direction_id int, "
               "stop_code string")
     return (spark.read.schema(schema).json(path)
-            .select("stop_code", "route_short_name", "departure_time", "stop_name", "direction_id"))
+            .select(F.coalesce("stop_code", F.lit("")).alias("stop_code"), "route_short_name", "departure_time", "stop_name", "direction_id"))
 
 
 def all_stop_boards_job(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
