@@ -9,8 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job here relies on: adaptive execution re-plans joins from
-# runtime sizes (a small side becomes a broadcast, a hot key is split), and
-# the session clock is fixed so dates and stamps do not depend on the host.
+# runtime sizes (a small side becomes a broadcast, a hot key is split).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
