@@ -1,5 +1,6 @@
 """Per-text operators against plain Python on odd rows."""
 
+import glob
 import hashlib
 import os
 import re
@@ -148,14 +149,31 @@ def test_packing_keeps_every_token_and_all_limits(spark, ids, limits):
 
 
 def test_training_order_holds_every_token_once(spark, ids, scratch_dir):
+    path, length = f"{scratch_dir}/ordered", 256
     rows = odd_documents()
-    path = f"{scratch_dir}/order"
-    found = training_order.write_training_order(documents(spark, rows).repartition(3), path, length=256, shard_rows=16).orderBy("slot").collect()
-    assert [r.slot for r in found] == list(range(len(found))) and all(len(r.ids) == 512 and r.shard == r.slot // 16 for r in found)
-    total = Counter(t for r in found for t in np.frombuffer(r.ids, "<u2")[:r.n_tokens].tolist())
-    assert total == Counter(t for r in rows for t in ids(r[1]))
-    assert [r.slot for r in training_order.read_slots(spark, path, 20, 16).orderBy("slot").collect()] == list(range(20, len(found)))
-    assert training_order.write_training_order(documents(spark, []), f"{scratch_dir}/none").count() == 0
+    training_order.write_training_order(documents(spark, rows).repartition(3), path, length=length, shard_rows=16)
+    found = training_order.read_slots(spark, path, 0, length, 16).join(training_order.read_index(spark, path), "slot").orderBy("slot").collect()
+    assert [r.slot for r in found] == list(range(len(found))) and len(found) > 32
+    assert all(len(r.ids) == 2 * length and (r.shard, r.row) == divmod(r.slot, 16) for r in found)
+    tokens_in = Counter(i for r in rows for i in ids(r[1]))
+    assert Counter(i for r in found for i in np.frombuffer(r.ids, "<u2")[:r.n_tokens].tolist()) == tokens_in
+    assert {d for r in found for d in r.doc_ids} == {r[0] for r in rows}
+    assert [r.slot for r in training_order.read_slots(spark, path, 20, length, 16).orderBy("slot").collect()] == list(range(20, len(found)))
+
+
+def test_a_reader_seeks_to_a_slot_by_position_alone(spark, scratch_dir):
+    path, length, shard_rows = f"{scratch_dir}/ordered", 128, 16
+    training_order.write_training_order(documents(spark), path, length=length, shard_rows=shard_rows)
+    for r in training_order.read_slots(spark, path, 0, length, shard_rows).collect():
+        file, = glob.glob(f"{path}/shards/shard={r.slot // shard_rows}/part-*")
+        with open(file, "rb") as shard:
+            shard.seek(r.slot % shard_rows * training_order.stride(length))
+            assert shard.read(2 * length) == r.ids
+
+
+def test_no_documents_have_no_slots(spark, scratch_dir):
+    training_order.write_training_order(documents(spark, []), scratch_dir + "/none")
+    assert training_order.read_slots(spark, scratch_dir + "/none").count() == training_order.read_index(spark, scratch_dir + "/none").count() == 0
 
 
 def test_permutation_is_one_to_one():

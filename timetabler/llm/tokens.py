@@ -14,7 +14,8 @@ from pathlib import Path
 
 import numpy as np
 
-#: Distinct words that a Python worker remembers from one task to the next.
+#: Distinct words that a Python worker remembers from one task to the next, at
+#: about 200 bytes each.
 MOST_WORDS = 500_000
 #: Id that ends a document.
 END_ID = 1
@@ -31,7 +32,7 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
 
 
 @cache
-def word_encoder(tokenizer_json: str) -> Callable[[list[str | None]], list[bytes]]:
+def word_encoder(tokenizer_json: str, most_words: int = MOST_WORDS) -> Callable[[list[str | None]], list[bytes]]:
     """Function from texts to their ids, each as an unsigned 16-bit number,
     followed by ``END_ID``.  A null text is empty."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -71,7 +72,7 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[str | None]], list[bytes
         learn(added)
         known.update([(w, known[w[:-1]] + known[w[-1:]]) for w in stopped])
         ids = [b"".join(map(known.__getitem__, own)) + end for own in words]
-        if len(known) > MOST_WORDS:  # the words that came first are the common ones
+        if len(known) > most_words:  # the words that came first are the common ones
             for word in added | stopped:
                 del known[word]
         return ids

@@ -3,9 +3,13 @@
 Documents become a stream of token ids, cut into sequences of equal length.  A
 keyed permutation of the sequence numbers (a Feistel network, applied again
 while it leaves the range) gives each its slot in the training order without
-sorting by a random key, and slot, shard and row follow from one another.  All
-rows have the same number of bytes, so a reader that stopped at a slot goes on
-from there, and shards are read from end to end."""
+sorting by a random key, and slot, shard and row follow from one another.
+
+A shard is one uncompressed file of records of equal length: the ids as unsigned
+16-bit numbers, then ``RECORD_END``.  Slot s begins at byte ``s % shard_rows *
+stride(length)`` of shard ``s // shard_rows``, so a reader that stopped at a slot
+seeks to it and reads on from end to end.  Spark's text writer puts the bytes
+down as they are, on any file system and with its commit protocol."""
 
 from __future__ import annotations
 
@@ -25,6 +29,9 @@ from timetabler.session import new_run_dir
 LENGTH, SHARD_ROWS = 2048, 4096
 PAD_ID = 0
 ROUNDS = 4
+RECORD_END = "\n\n"
+#: Words that the encoder remembers here, where little else needs memory.
+REMEMBERED_WORDS = 1_000_000
 
 SEQUENCES = "part int, number long, n_tokens int, doc_ids array<long>, ids binary"
 
@@ -35,7 +42,7 @@ def sequences(tokenizer: str, length: int):
     stride = 2 * length
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, number = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encode, part, number = word_encoder(tokenizer, REMEMBERED_WORDS), TaskContext.get().partitionId(), 0
         held, owners, rows = bytearray(), [], []
 
         def cut(size: int) -> None:
@@ -85,15 +92,19 @@ def permuted(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def stride(length: int = LENGTH) -> int:
+    """Bytes of a record in a shard."""
+    return 2 * length + len(RECORD_END)
+
+
 def write_training_order(docs: DataFrame, path: str, key: int = 20, length: int = LENGTH, shard_rows: int = SHARD_ROWS,
-                         tokenizer: str | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Write the documents' tokens under ``path`` and return what was written:
-    shard, slot, n_tokens, doc_ids (documents with tokens in the sequence) and
-    ids, ``length`` little-endian unsigned 16-bit numbers.
+                         tokenizer: str | None = None, doc_id: str = "doc_id", text: str = "text") -> None:
+    """Write the documents' tokens under ``path``: the shards in ``shards``, one
+    file in each folder ``shard=k``, and in ``index`` a Parquet table of slot,
+    n_tokens and doc_ids (documents with tokens in the sequence).
 
-    Shard k is one file with the slots from ``k * shard_rows`` on, in order.
     Null texts are empty and have only the end id; repeated rows are written as
-    often as they occur; an empty table gives no shard."""
+    often as they occur; an empty table gives no shard and an empty index."""
     spark = docs.sparkSession
     rows = landed(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
                   .mapInArrow(sequences(read_tokenizer(tokenizer), length), SEQUENCES), "token_sequences")
@@ -106,22 +117,35 @@ def write_training_order(docs: DataFrame, path: str, key: int = 20, length: int
     def slot(part: pa.Array, number: pa.Array) -> pa.Array:
         return pa.array(permuted(first[part.to_numpy()] + number.to_numpy(), n, key))
 
-    placed = rows.select(slot("part", "number").alias("slot"), "n_tokens", "doc_ids", "ids").withColumn("shard", F.floor(F.col("slot") / shard_rows).cast("int"))
-    shards = max(1, -(-n // shard_rows))
-    (placed.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "slot")
-     .write.option("compression", "zstd").partitionBy("shard").parquet(path))
-    return read_slots(spark, path, 0) if n else placed.select("slot", "n_tokens", "doc_ids", "ids", "shard")
+    placed = rows.withColumn("slot", slot("part", "number"))
+    placed.select("slot", "n_tokens", "doc_ids").write.parquet(f"{path}/index")
+    (placed.select("slot", F.floor(F.col("slot") / shard_rows).cast("int").alias("shard"), F.col("ids").cast("string").alias("value"))
+     .repartitionById(max(1, -(-n // shard_rows)), F.col("shard")).sortWithinPartitions("shard", "slot").select("shard", "value")
+     .write.option("lineSep", RECORD_END).option("compression", "none").partitionBy("shard").text(f"{path}/shards"))
+
+
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("slot long, n_tokens int, doc_ids array<long>").parquet(f"{path}/index")
 
 
-def read_slots(spark: SparkSession, path: str, first: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """The sequences from slot ``first`` on; earlier shards are not opened."""
-    schema = "slot long, n_tokens int, doc_ids array<long>, ids binary, shard int"
-    return spark.read.schema(schema).parquet(path).where((F.col("shard") >= first // shard_rows) & (F.col("slot") >= first))
+def read_slots(spark: SparkSession, path: str, first: int = 0, length: int = LENGTH, shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """(slot, shard, row, ids) from slot ``first`` on; earlier shards are not
+    opened."""
+    shards = spark.read.format("binaryFile").load(f"{path}/shards")
+    if "shard" not in shards.columns:  # there were no documents
+        shards = shards.withColumn("shard", F.lit(0))
+    shards = shards.where(F.col("shard") >= first // shard_rows)
+    records = F.transform(F.sequence(F.lit(0), (F.col("length") / stride(length)).cast("int") - 1),
+                          lambda row: F.substring("content", row * stride(length) + 1, F.lit(2 * length)))
+    return (shards.select("shard", F.posexplode(records).alias("row", "ids"))
+            .select((F.col("shard").cast("long") * shard_rows + F.col("row")).alias("slot"), "shard", F.col("row").cast("long").alias("row"), "ids")
+            .where(F.col("slot") >= first))
 
 
 def training_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in training order: every slot with its shard, its
-    documents and a checksum of its ids."""
-    written = write_training_order(documents(spark, data_dir), new_run_dir(spark, "training_order"))
-    return written.select("slot", "shard", (F.col("slot") - F.col("shard").cast("long") * SHARD_ROWS).alias("row"), "n_tokens",
-                          F.octet_length("ids").alias("n_bytes"), F.crc32("ids").alias("ids_crc32"), "doc_ids")
+    documents and a checksum of its ids, as read back from the shards."""
+    path = new_run_dir(spark, "training_order")
+    write_training_order(documents(spark, data_dir), path)
+    written = read_slots(spark, path).select("slot", "shard", "row", F.octet_length("ids").alias("n_bytes"), F.crc32("ids").alias("ids_crc32"))
+    return written.join(read_index(spark, path), "slot").select("slot", "shard", "row", "n_tokens", "n_bytes", "ids_crc32", "doc_ids")
