@@ -128,6 +128,20 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("slot long, n_tokens int, doc_ids array<long>").parquet(f"{path}/index")
 
 
+def records(length: int):
+    """Cut whole shards into their records."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = np.frombuffer(content.as_buffer(), dtype=np.uint8).reshape(-1, stride(length))[:, :2 * length]
+                offsets = np.arange(len(ids) + 1, dtype=np.int32) * (2 * length)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(ids), shard, dtype=np.int32)), pa.array(np.arange(len(ids))),
+                     pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(ids.tobytes())])],
+                    names=["shard", "row", "ids"])
+    return run
+
+
 def read_slots(spark: SparkSession, path: str, first: int = 0, length: int = LENGTH, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """(slot, shard, row, ids) from slot ``first`` on; earlier shards are not
     opened."""
@@ -135,10 +149,8 @@ def read_slots(spark: SparkSession, path: str, first: int = 0, length: int = LEN
     if "shard" not in shards.columns:  # there were no documents
         shards = shards.withColumn("shard", F.lit(0))
     shards = shards.where(F.col("shard") >= first // shard_rows)
-    records = F.transform(F.sequence(F.lit(0), (F.col("length") / stride(length)).cast("int") - 1),
-                          lambda row: F.substring("content", row * stride(length) + 1, F.lit(2 * length)))
-    return (shards.select("shard", F.posexplode(records).alias("row", "ids"))
-            .select((F.col("shard").cast("long") * shard_rows + F.col("row")).alias("slot"), "shard", F.col("row").cast("long").alias("row"), "ids")
+    return (shards.select("shard", "content").mapInArrow(records(length), "shard int, row long, ids binary")
+            .select((F.col("shard").cast("long") * shard_rows + F.col("row")).alias("slot"), "shard", "row", "ids")
             .where(F.col("slot") >= first))
 
 
