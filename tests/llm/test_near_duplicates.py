@@ -3,7 +3,9 @@
 import random
 import re
 
-from timetabler.llm.near_duplicates import near_duplicates, one_of_each
+import pyarrow as pa
+
+from timetabler.llm.near_duplicates import near_duplicates, one_of_each, shingle_sets
 
 from tests.llm.corpus import documents, odd_documents, prose
 
@@ -66,3 +68,16 @@ def test_one_document_of_each_component_stays(spark):
     smallest = {doc for doc, _, component in components(rows) if doc is not None and doc == component}
     kept = [r.doc_id for r in one_of_each(documents(spark, rows)).collect()]
     assert sorted(d for d in kept if d is not None) == sorted(smallest) and kept.count(None) == 2
+
+
+def test_texts_that_share_an_id_are_judged_each_by_itself(spark):
+    rng = random.Random(8)
+    base, other, third = (" ".join(prose(rng, 60)) for _ in range(3))
+    rows = [(i, t, None, None, 0) for i, t in ((1, base), (2, base + " end"), (2, other), (3, third), (3, base), (3, third), (4, "a b"), (4, "c d"))]
+    kept = sorted((r.doc_id, r.text) for r in one_of_each(documents(spark, rows)).collect())
+    assert kept == sorted([(1, base), (2, other), (3, third), (4, "a b"), (4, "c d")])
+
+
+def test_millions_of_different_shingles_are_all_counted():
+    words = 4_000_000
+    assert shingle_sets(pa.array([" ".join(map(str, range(words)))]))[1].tolist() == [words - 4]

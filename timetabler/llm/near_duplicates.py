@@ -33,8 +33,10 @@ from timetabler.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
 SIMILAR = 75
-#: Bits of a shingle's hash besides those that name its bucket.
-LOW_BITS = 40
+#: Bits of a shingle's hash, whatever the number of buckets.
+HASH_BITS = 56
+#: Texts in a slice, so that text number and hash fit in 64 bits.
+ROWS_AT_ONCE = 1 << (64 - HASH_BITS)
 #: Bits of the bitmap that stands for a set.
 BITMAP = 1024
 #: Shingles of so many sets come last in the join order, the commonest at the
@@ -48,7 +50,7 @@ FAR = 1 << 40
 ENTRIES = "bucket int, kind int, shingles binary, sets binary, lengths binary, sizes binary"
 
 
-def shingle_sets(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles of each text, in the order of the texts: their hashes,
     how many each text has, and a hash of each text's whole set.  A text of one
     to four words has one shingle, all its words."""
@@ -61,7 +63,7 @@ def shingle_sets(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray, np
         whole = np.array([window_codes(codes[words.first[t]:words.first[t + 1]], int(counts[t]))[0] for t in short])
         shingles = np.concatenate([shingles, mix(whole + counts[short].astype(np.uint64))])
         owner = np.concatenate([owner, short])
-    width = np.uint64(LOW_BITS + bits)
+    width = np.uint64(HASH_BITS)
     keyed = np.sort((owner.astype(np.uint64) << width) | (shingles >> (np.uint64(64) - width)))
     keyed = keyed[runs(keyed)[0]]
     sizes = np.bincount((keyed >> width).astype(np.int64), minlength=len(texts))
@@ -72,20 +74,12 @@ def shingle_sets(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray, np
     return shingles, sizes, mix(whole + sizes.astype(np.uint64))
 
 
-def rows_at_once(bits: int) -> int:
-    """Texts in a slice, so that text number and hash fit in 64 bits."""
-    return 1 << (64 - LOW_BITS - bits)
-
-
-def set_summary(bits: int):
-    """Column function: a text's number of shingles and the hash of its set."""
-    @F.arrow_udf("n_shingles long, set long")
-    def summary(texts: pa.Array) -> pa.Array:
-        parts = [shingle_sets(part, bits)[1:] for _, part in slices(texts, rows_at_once(bits))]
-        sizes, sets = map(np.concatenate, zip(*parts)) if parts else (np.empty(0, np.int64), np.empty(0, np.uint64))
-        return pa.StructArray.from_arrays([pa.array(sizes.astype(np.int64)), pa.array(sets.view(np.int64), mask=sizes == 0)],
-                                          names=["n_shingles", "set"])
-    return summary
+def set_summary(texts: pa.Array) -> pa.Array:
+    """A text's number of shingles and the hash of its set."""
+    parts = [shingle_sets(part)[1:] for _, part in slices(texts, ROWS_AT_ONCE)]
+    sizes, sets = map(np.concatenate, zip(*parts)) if parts else (np.empty(0, np.int64), np.empty(0, np.uint64))
+    return pa.StructArray.from_arrays([pa.array(sizes.astype(np.int64)), pa.array(sets.view(np.int64), mask=sizes == 0)],
+                                      names=["n_shingles", "set"])
 
 
 def deal_sets(bucket: np.ndarray, kind: int, shingles: np.ndarray, sets: np.ndarray,
@@ -124,8 +118,8 @@ def shingle_entries(bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pieces():
             for batch in batches:
-                for _, texts in slices(batch.column(0), rows_at_once(bits)):
-                    shingles, sizes, sets = shingle_sets(texts, bits)
+                for _, texts in slices(batch.column(0), ROWS_AT_ONCE):
+                    shingles, sizes, sets = shingle_sets(texts)
                     yield shingles, np.repeat(sets, sizes), np.repeat(sizes, sizes)
 
         for shingles, sets, sizes in gathered(pieces()):
@@ -143,7 +137,7 @@ def shingle_entries(bits: int):
             for k in (ALONE, FIRST, OTHER):
                 own = kind == k
                 if own.any():
-                    by = mix(sets[own]) >> np.uint64(64 - bits) if k == OTHER else shingles[own] >> np.uint64(LOW_BITS)
+                    by = mix(sets[own]) >> np.uint64(64 - bits) if k == OTHER else shingles[own] >> np.uint64(HASH_BITS - bits)
                     yield deal_sets(by, k, shingles[own], sets[own], sizes[own])
     return run
 
@@ -295,18 +289,14 @@ def union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of ``docs``:
-    component_id is the smallest id that links lead to, the row's own included.
-
-    A null or blank text has no shingles and no links, so its component is its
-    own id.  Repeated rows are copies of one another.  Rows without an id take
-    part with their text; they get the component's smallest id, or null."""
-    spark = docs.sparkSession
-    bits = bucket_bits(spark)
+def with_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(doc_id, text_hash, n_shingles, component, component_id) for every row of
+    ``docs``.  ``component`` tells components apart even where rows share an id;
+    it is null for a text without shingles."""
+    bits, summarised = bucket_bits(docs.sparkSession), F.arrow_udf(set_summary, "n_shingles long, set long")
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    summary = landed(texts.select("doc_id", set_summary(bits)("text").alias("s")).select("doc_id", "s.n_shingles", "s.set"),
-                     "near_duplicate_sizes")
+    summary = landed(texts.select("doc_id", F.xxhash64("text").alias("text_hash"), summarised("text").alias("s"))
+                     .select("doc_id", "text_hash", "s.n_shingles", "s.set"), "near_duplicate_sizes")
     sets = landed(texts.select("text").mapInArrow(shingle_entries(bits), ENTRIES)
                   .groupBy("bucket").applyInArrow(shared_entries(bits), ENTRIES)
                   .groupBy("bucket").applyInArrow(possible_sets, "set long, n long, bitmap array<long>, shared array<long>"),
@@ -316,17 +306,32 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
              .join(merged.withColumnRenamed("id", "set"), "set", "left")
              .withColumn("component", F.coalesce("component", "set")))
     smallest = first.groupBy("component").agg(F.min("first").alias("component_id"))
-    by_set = first.join(smallest, "component").select("set", "component_id")
+    by_set = first.join(smallest, "component").select("set", "component", "component_id")
     return (summary.join(by_set, "set", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("set").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")))
+            .select("doc_id", "text_hash", "n_shingles", "component",
+                    F.when(F.col("set").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")))
+
+
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every row of ``docs``:
+    component_id is the smallest id that links lead to, the row's own included.
+
+    A null or blank text has no shingles and no links, so its component is its
+    own id.  Repeated rows are copies of one another.  Rows without an id take
+    part with their text; they get the component's smallest id, or null."""
+    return with_components(docs, doc_id, text).select("doc_id", "n_shingles", "component_id")
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """Keep the document with the smallest id of each component, once; rows
-    without an id or without a word stay."""
-    found = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    rest = docs.join(found, "doc_id", "left_anti")
-    return rest.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(rest.where("doc_id is null"))
+    without an id or without a word stay.  Different texts may share an id: each
+    is judged by its own text."""
+    placed = landed(with_components(docs).where("doc_id is not null").select("doc_id", "text_hash", "component").distinct(), "near_duplicate_members")
+    kept = placed.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept"))
+    extra = (placed.join(kept, "component").where(F.struct("doc_id", "text_hash") != F.col("kept"))
+             .select(F.col("doc_id").alias("extra_id"), "text_hash"))
+    rest = docs.join(extra, (docs["doc_id"] == extra["extra_id"]) & (F.xxhash64(docs["text"]) == extra["text_hash"]), "left_anti")
+    return rest.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).unionByName(rest.where("doc_id is null"))
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
