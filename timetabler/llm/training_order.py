@@ -21,7 +21,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timetabler.llm.packed import pack
 from timetabler.llm.tables import documents, landed
 from timetabler.llm.tokens import read_tokenizer, word_encoder
 from timetabler.llm.words import mix, slices
@@ -39,8 +38,7 @@ SEQUENCES = "part int, number long, n_tokens int, doc_ids array<long>, ids binar
 
 def sequences(tokenizer: str, length: int):
     """Each task's documents one after the other, cut every ``length`` ids.
-    The last sequence of a task is padded.  Ids leave as byte planes, which
-    compress better on their way to the shards."""
+    The last sequence of a task is padded."""
     stride = 2 * length
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +48,7 @@ def sequences(tokenizer: str, length: int):
         def cut(size: int) -> None:
             nonlocal number, owners
             ids = bytes(held[:size])
-            rows.append((part, number, size // 2, [d for d, _ in owners], pack(np.frombuffer(ids + np.full((stride - size) // 2, PAD_ID, dtype="<u2").tobytes(), dtype="<u2"), 2)))
+            rows.append((part, number, size // 2, [d for d, _ in owners], ids + np.full((stride - size) // 2, PAD_ID, dtype="<u2").tobytes()))
             del held[:size]
             owners = [(d, end - size) for d, end in owners if end > size]
             number += 1
@@ -94,11 +92,6 @@ def permuted(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def from_planes(ids: pa.Array) -> pa.Array:
-    """The ids of each sequence as a record holds them."""
-    return pa.array([np.frombuffer(x.as_buffer(), dtype=np.uint8).reshape(2, -1).T.tobytes() for x in ids], pa.binary())
-
-
 def stride(length: int = LENGTH) -> int:
     """Bytes of a record in a shard."""
     return 2 * length + len(RECORD_END)
@@ -125,10 +118,9 @@ def write_training_order(docs: DataFrame, path: str, key: int = 20, length: int
         return pa.array(permuted(first[part.to_numpy()] + number.to_numpy(), n, key))
 
     placed = rows.withColumn("slot", slot("part", "number"))
-    placed.select("slot", "n_tokens", "doc_ids").write.parquet(f"{path}/index")
-    (placed.select("slot", F.floor(F.col("slot") / shard_rows).cast("int").alias("shard"), "ids")
-     .repartitionById(max(1, -(-n // shard_rows)), F.col("shard")).select("slot", "shard", F.arrow_udf(from_planes, "binary")("ids").cast("string").alias("value"))
-     .sortWithinPartitions("shard", "slot").select("shard", "value")
+    placed.select("slot", "n_tokens", "doc_ids").write.option("compression", "zstd").parquet(f"{path}/index")
+    (placed.select("slot", F.floor(F.col("slot") / shard_rows).cast("int").alias("shard"), F.col("ids").cast("string").alias("value"))
+     .repartitionById(max(1, -(-n // shard_rows)), F.col("shard")).sortWithinPartitions("shard", "slot").select("shard", "value")
      .write.option("lineSep", RECORD_END).option("compression", "none").partitionBy("shard").text(f"{path}/shards"))
 
 
