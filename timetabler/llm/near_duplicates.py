@@ -37,7 +37,7 @@ SIMILAR = 75
 HASH_BITS = 56
 #: Texts in a slice, so that text number and hash fit in 64 bits.
 ROWS_AT_ONCE = 1 << (64 - HASH_BITS)
-#: Bits of the bitmap that stands for a set.
+#: Bits of the bitmap that stands for a set in a list of many.
 BITMAP = 1024
 #: Shingles of so many sets come last in the join order, the commonest at the
 #: very end.
@@ -48,6 +48,7 @@ FIRST_SHINGLES = 4
 FAR = 1 << 40
 
 ENTRIES = "bucket int, kind int, shingles binary, sets binary, lengths binary, sizes binary"
+SETS = "set long, n long, own long, bitmap array<long>, wide array<long>, shared array<long>"
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -177,20 +178,37 @@ def possible_sets(table: pa.Table) -> pa.Table:
     able = 100 * lengths >= SIMILAR * sizes[starts]
     offsets = np.concatenate([[0], np.cumsum(lengths[able])]).astype(np.int32)
     shingles = shingles[np.repeat(able, lengths)]
-    return pa.table({"set": sets[starts][able].view(np.int64), "n": sizes[starts][able],
-                     "bitmap": bitmaps(shingles, lengths[able]),
+    sizes, lengths = sizes[starts][able], lengths[able]
+    wide = np.maximum(BITMAP, 1 << np.ceil(np.log2(np.maximum(lengths, 1))).astype(np.int64))
+    return pa.table({"set": sets[starts][able].view(np.int64), "n": sizes, "own": sizes - lengths,
+                     "bitmap": bitmaps(shingles, lengths, np.full(len(lengths), BITMAP)),
+                     "wide": bitmaps(shingles, lengths, wide),
                      "shared": pa.ListArray.from_arrays(offsets, shingles.view(np.int64))})
 
 
-def bitmaps(shingles: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """For each set a bit for every remainder of a shingle that occurs an odd
-    number of times: two sets differ in as many shingles as bits, or more."""
-    places = np.repeat(np.arange(len(lengths)), lengths) * BITMAP + (shingles % np.uint64(BITMAP)).astype(np.int64)
+def bitmaps(shingles: np.ndarray, lengths: np.ndarray, widths: np.ndarray) -> pa.Array:
+    """For each set a bit for every remainder of a shingle by the set's width
+    that occurs an odd number of times: two sets differ in as many shingles as
+    bits, or more."""
+    ends = np.concatenate([[0], np.cumsum(widths)])
+    places = np.repeat(ends[:-1], lengths) + (shingles % np.repeat(widths, lengths).astype(np.uint64)).astype(np.int64)
     placed, counts = np.unique(places, return_counts=True)
-    bits = np.zeros(len(lengths) * BITMAP, dtype=bool)
+    bits = np.zeros(ends[-1], dtype=bool)
     bits[placed[counts % 2 == 1]] = True
-    words = np.packbits(bits).view(np.int64)
-    return pa.ListArray.from_arrays(np.arange(len(lengths) + 1, dtype=np.int32) * (BITMAP // 64), words)
+    return pa.ListArray.from_arrays((ends // 64).astype(np.int32), np.packbits(bits).view(np.int64))
+
+
+def bits_apart(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Bits in which pairs of bitmaps differ.  Of two widths, both powers of
+    two, the larger is folded to the smaller, which keeps its parities."""
+    (x, at_x), (y, at_y) = ((m.flatten().to_numpy().view(np.uint64), np.concatenate([[0], np.cumsum(m.value_lengths().to_numpy())])) for m in (a, b))
+    out = np.empty(len(a), dtype=np.int64)
+    for i in range(len(a)):
+        left, right = x[at_x[i]:at_x[i + 1]], y[at_y[i]:at_y[i + 1]]
+        width = min(len(left), len(right))
+        left, right = (np.bitwise_xor.reduce(m.reshape(-1, width)) for m in (left, right))
+        out[i] = np.bitwise_count(left ^ right).sum()
+    return pa.array(out)
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -199,12 +217,13 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     def side(x: str, *columns: str) -> DataFrame:
         return sets.select(F.col("set").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in columns])
 
-    bits = sum((F.bit_count(F.col("bitmap_a")[i].bitwiseXOR(F.col("bitmap_b")[i])) for i in range(BITMAP // 64)), F.lit(0))
-    slim = broadcast_if_small(sets.select("set", "n", "bitmap"), BITMAP // 8 + 64)
+    slim = broadcast_if_small(sets.select("set", "n", "own", "wide"), 8 * F.size("wide") + 72)
     near = pairs.select("a", "b")
     for x in ("a", "b"):
-        near = near.join(slim.withColumnsRenamed({"set": x, "n": f"n_{x}", "bitmap": f"bitmap_{x}"}), x)
-    near = near.where((100 + SIMILAR) * bits <= (100 - SIMILAR) * (F.col("n_a") + F.col("n_b"))).select("a", "b", "n_a", "n_b")
+        near = near.join(slim.withColumnsRenamed({"set": x, "n": f"n_{x}", "own": f"own_{x}", "wide": f"wide_{x}"}), x)
+    apart = F.col("own_a") + F.col("own_b") + F.arrow_udf(bits_apart, "long")("wide_a", "wide_b")
+    near = (near.where(close_sizes("n_a", "n_b")).where((100 + SIMILAR) * apart <= (100 - SIMILAR) * (F.col("n_a") + F.col("n_b")))
+            .select("a", "b", "n_a", "n_b"))
     near = broadcast_if_small(landed(near, "near_duplicate_candidates"), 64)
     both = F.size(F.array_intersect("shared_a", "shared_b"))
     return (near.join(side("a", "shared"), "a").join(near.join(side("b", "shared"), "b").select("a", "b", "shared_b"), ["a", "b"])
@@ -242,6 +261,7 @@ def closest(most: int):
                 for word in range(bits.shape[1]):
                     apart += np.bitwise_count(bits[a, None, word] ^ bits[None, b, word])
                 both = n[a, None] + n[None, b]
+                np.maximum(apart, np.abs(n[a, None] - n[None, b]), out=apart)
                 apart[(labels[a, None] == labels[None, b]) | ((100 + SIMILAR) * apart > (100 - SIMILAR) * both)] = FAR
                 near = np.argsort(apart, axis=1, kind="stable")[:, :most] if length > most else np.broadcast_to(np.arange(length), apart.shape)
                 able = np.take_along_axis(apart, near, axis=1) < FAR
@@ -259,8 +279,7 @@ def links_between_sets(sets: DataFrame, bits: int) -> DataFrame:
     """Links (a, b) that connect the same sets as all links do.  ``sets`` has
     set, n, bitmap and the sorted shingles it shares with others."""
     reach = F.size("shared") - F.ceil(F.col("n") * SIMILAR / 100) + 1
-    prefixed = landed(commonest_last(sets).select("set", "n", (F.col("n") - F.size("shared")).alias("own"), "bitmap",
-                                  F.slice("shared", F.lit(1), reach.cast("int")).alias("prefix")), "near_duplicate_prefixes")
+    prefixed = landed(commonest_last(sets).select("set", "n", "own", "bitmap", F.slice("shared", F.lit(1), reach.cast("int")).alias("prefix")), "near_duplicate_prefixes")
     keys = F.array_append(F.slice("prefix", 1, FIRST_SHINGLES), F.xxhash64("n", "prefix"))
     grouped = prefixed.select("set", "n", "own", F.explode(keys).alias("key"))
     central = F.max(F.struct((-F.col("own") / F.col("n")).alias("shared"), "set", "n")).alias("c")
@@ -299,7 +318,7 @@ def with_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                      .select("doc_id", "text_hash", "s.n_shingles", "s.set"), "near_duplicate_sizes")
     sets = landed(texts.select("text").mapInArrow(shingle_entries(bits), ENTRIES)
                   .groupBy("bucket").applyInArrow(shared_entries(bits), ENTRIES)
-                  .groupBy("bucket").applyInArrow(possible_sets, "set long, n long, bitmap array<long>, shared array<long>"),
+                  .groupBy("bucket").applyInArrow(possible_sets, SETS),
                   "near_duplicate_sets")
     merged = connected_components(sets.select(F.col("set").alias("id")), links_between_sets(sets, bits))
     first = (summary.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("first"))

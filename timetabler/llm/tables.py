@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timetabler.session import new_run_dir
@@ -20,7 +20,9 @@ def documents(spark, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def broadcast_if_small(table: DataFrame, row_bytes: int, most_mb: int = 32) -> DataFrame:
-    """Mark a landed table for a broadcast join if it is small enough by count;
-    a larger one is left to Spark, which shuffles it."""
-    return F.broadcast(table) if table.count() * row_bytes <= most_mb << 20 else table
+def broadcast_if_small(table: DataFrame, row_bytes: int | Column, most_mb: int = 32) -> DataFrame:
+    """Mark a landed table for a broadcast join if its rows, of ``row_bytes``
+    each, are small enough together; a larger one is left to Spark, which
+    shuffles it."""
+    size = table.agg(F.sum(row_bytes if isinstance(row_bytes, Column) else F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(table) if size <= most_mb << 20 else table
