@@ -6,6 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from timetabler.llm.mixing import cycled_weights, mixed, mixed_documents
+from timetabler.llm.quality import good_documents, with_quality
 from timetabler.llm.sharding import sharded
 
 from tests.llm.corpus import documents, odd_documents
@@ -56,8 +57,17 @@ def test_shards_are_even_and_move_little(spark):
     assert shards(rows.repartition(5), 8) == eight
 
 
+def test_columns_named_like_helpers_come_back(spark):
+    names = ["_s", "_plan", "_mix", "_host", "_rate", "_quality", "_hash", "_point", "_rank", "_own", "_spans", "_row"]
+    docs = documents(spark, odd_documents()[:12]).select("*", *[F.concat(F.lit(n), "doc_id").alias(n) for n in names])
+    good = "doc_id is not null and source is not null"
+    for result in (mixed(docs, cycled_weights(docs)), mixed_documents(docs), sharded(docs, "doc_id", 3), with_quality(docs), good_documents(docs)):
+        assert [c for c in result.columns if c not in ("mix", "place", "quality")] == docs.columns
+        assert all(r[n] == f"{n}{r.doc_id}" for r in result.where(good).collect() for n in names)
+
+
 def test_slots_have_no_gaps_with_odd_rows(spark):
-    found = sharded(documents(spark).withColumn("place", F.lit("clash")).drop("place"), "doc_id", 4).collect()
+    found = sharded(documents(spark).withColumn("place", F.lit("clash")), "doc_id", 4).collect()
     assert len(found) == len(odd_documents())
     for shard in range(4):
         slots = sorted(r.place.slot for r in found if r.place.shard == shard)

@@ -51,6 +51,13 @@ def test_bad_host_loses_all_documents(spark):
     assert kept == {*(r[0] for r in rows[:360]), 9000, 9002}
 
 
+def test_chance_in_small_hosts_does_not_weaken_the_prior(spark):
+    # 2,000 hosts of one document, a tenth of them bad, and 50 hosts of 40 with the same rate
+    rows = [(f"one{i}", i % 10 == 0) for i in range(2000)] + [(f"many{h}", i % 10 == 0) for h in range(50) for i in range(40)]
+    rates = {r.host: r.failure_rate for r in quality.host_rates(spark.createDataFrame(rows, "host string, failed boolean")).collect()}
+    assert max(rates.values()) < 0.15 and len(rates) == 2050
+
+
 def test_symbols_and_repeated_lines_reject_texts_and_hosts(spark):
     # junk made up for the test
     words = [f"w{i}" for i in range(60)]

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timetabler.llm.tables import documents, landed
+from timetabler.llm.tables import documents, landed, spare_name
 from timetabler.operators.ordering import number_rows
 
 MOST_EPOCHS = 3
@@ -67,7 +67,9 @@ def mixed(docs: DataFrame, weights: DataFrame, share: float = 1.0, most_epochs:
     (0 copies).  ``share`` is the mix's size in units of all documents.  A null
     source is a source of its own.  A text without words has size 0 and is
     taken like others, but adds nothing.  Rows that are equal in id and text
-    get equal copies.  The same input and seed give the same mix."""
+    get equal copies.  The same input and seed give the same mix.  A column that
+    is already called ``name`` is replaced."""
+    planned_source, own_plan = spare_name(docs, "_s"), spare_name(docs, "_plan")
     draw = F.xxhash64(F.lit(seed), F.col(doc_id), F.crc32(text))
     own = F.struct(word_count(text).alias("size"), F.pmod(draw, F.lit(CELLS)).cast("int").alias("cell"))
     size_class = F.floor(F.log2(f"{name}.size") / 2).cast("int")
@@ -84,12 +86,13 @@ def mixed(docs: DataFrame, weights: DataFrame, share: float = 1.0, most_epochs:
     plan = sources.withColumn("target", target).select("source", "source_size", "target", F.floor(epochs).alias("whole"), (epochs - F.floor(epochs)).alias("fraction"))
     cuts = (cells.join(plan.select(F.col("source").alias("_s"), "fraction"), F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
             .groupBy("source").applyInPandas(cut_points, CUTS).withColumnRenamed("source", "_s"))
-    plan = landed(plan.join(cuts, F.col("source").eqNullSafe(F.col("_s"))).select("_s", F.struct("source_size", "target", "whole", "cuts").alias("_plan")), "mix_plan")
-    extra = F.col(f"{name}.cell") < F.col("_plan.cuts")[F.col(f"{name}.size_class")]
-    copies = F.coalesce(F.col("_plan.whole") + extra.cast("long"), F.lit(0))
-    return (sized.join(plan, sized[source].cast("string").eqNullSafe(plan["_s"]), "left")
-            .withColumn(name, F.struct(f"{name}.size", "_plan.source_size", "_plan.target", copies.alias("copies")))
-            .drop("_s", "_plan"))
+    plan = landed(plan.join(cuts, F.col("source").eqNullSafe(F.col("_s")))
+                  .select(F.col("_s").alias(planned_source), F.struct("source_size", "target", "whole", "cuts").alias(own_plan)), "mix_plan")
+    extra = F.col(f"{name}.cell") < F.col(f"{own_plan}.cuts")[F.col(f"{name}.size_class")]
+    copies = F.coalesce(F.col(f"{own_plan}.whole") + extra.cast("long"), F.lit(0))
+    return (sized.join(plan, sized[source].cast("string").eqNullSafe(plan[planned_source]), "left")
+            .withColumn(name, F.struct(f"{name}.size", f"{own_plan}.source_size", f"{own_plan}.target", copies.alias("copies")))
+            .drop(planned_source, own_plan))
 
 
 def cycled_weights(docs: DataFrame, cycle: tuple[float, ...] = (5.0, 2.0, 1.0), source: str = "source") -> DataFrame:
@@ -102,8 +105,9 @@ def cycled_weights(docs: DataFrame, cycle: tuple[float, ...] = (5.0, 2.0, 1.0),
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: every document as often as it is taken."""
-    taken = mixed(docs, cycled_weights(docs), name="_mix")
-    return taken.withColumn("_mix", F.explode(F.array_repeat(F.lit(0), F.col("_mix.copies").cast("int")))).drop("_mix")
+    name = spare_name(docs, "_mix")
+    taken = mixed(docs, cycled_weights(docs), name=name)
+    return taken.withColumn(name, F.explode(F.array_repeat(F.lit(0), F.col(f"{name}.copies").cast("int")))).drop(name)
 
 
 def mix_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timetabler.llm.tables import documents, landed
+from timetabler.llm.tables import documents, landed, spare_name
 from timetabler.llm.words import GAP, runs, slices, window_codes, window_starts, words_of
 
 #: A text with fewer words fails, and so does one with a larger share (per
@@ -92,16 +92,18 @@ def breaks_rules(found: str) -> Column:
 
 def host_rates(judged: DataFrame) -> DataFrame:
     """(host, failure_rate) of rows (host, failed); rows without a host are
-    left out.  The prior is the beta distribution with the mean and variance
-    of the hosts' own rates, so a host with few documents is judged mostly by
-    what is usual, and one with many by its own record."""
+    left out.  The prior is the beta distribution with the mean of the hosts'
+    own rates and their variance, less what chance adds to it in hosts with few
+    documents.  So such a host is judged mostly by what is usual, and one with
+    many documents by its own record."""
     hosts = landed(judged.where("host is not null").groupBy("host")
                    .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("failed").cast("long")).alias("n_failed")), "host_failures")
     rate = F.col("n_failed") / F.col("n")
-    mean, variance = hosts.agg(F.avg(rate), F.var_samp(rate)).first()
+    mean, variance, chance = hosts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("n"))).first()
     if mean is None:
         return hosts.select("host", rate.alias("failure_rate"))
-    weight = min(max(mean * (1 - mean) / variance - 1, 1.0), 1e6) if variance else 1e6
+    excess = variance / (mean * (1 - mean)) - chance if variance else 0.0
+    weight = min(max((1 - chance) / excess - 1, 1.0), 1e6) if excess > 0 else 1e6
     return hosts.select("host", ((F.col("n_failed") + weight * mean) / (F.col("n") + weight)).alias("failure_rate"))
 
 
@@ -112,19 +114,21 @@ def with_quality(docs: DataFrame, text: str = "text", host: str = "source", name
     A null or blank text has no words and fails.  A row without a host is
     judged by its own text only.  Repeated rows count as often as they occur.
     A column that is already called ``name`` is replaced."""
+    host_key, host_rate = spare_name(docs, "_host"), spare_name(docs, "_rate")
     rates = host_rates(docs.select(F.col(host).alias("host"), measures(text).alias("m")).select("host", breaks_rules("m").alias("failed")))
-    hosts = landed(rates, "host_rates").select(F.col("host").alias("_host"), F.col("failure_rate").alias("_rate"))
+    hosts = landed(rates, "host_rates").select(F.col("host").alias(host_key), F.col("failure_rate").alias(host_rate))
     found = docs.withColumn(name, measures(text))
-    fine = ~breaks_rules(name) & (F.coalesce("_rate", F.lit(0.0)) <= WORST_HOST)
-    return (found.join(hosts, found[host] == hosts["_host"], "left")
+    fine = ~breaks_rules(name) & (F.coalesce(host_rate, F.lit(0.0)) <= WORST_HOST)
+    return (found.join(hosts, found[host] == hosts[host_key], "left")
             .withColumn(name, F.struct(*[f"{name}.{x.split()[0]}" for x in MEASURES.split(", ")], fails(name).alias("base_failed"),
-                                       F.col("_rate").alias("failure_rate"), fine.alias("kept")))
-            .drop("_host", "_rate"))
+                                       F.col(host_rate).alias("failure_rate"), fine.alias("kept")))
+            .drop(host_key, host_rate))
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, with the columns they came with."""
-    return with_quality(docs, name="_quality").where("_quality.kept").drop("_quality")
+    name = spare_name(docs, "_quality")
+    return with_quality(docs, name=name).where(F.col(name)["kept"]).drop(name)
 
 
 def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:

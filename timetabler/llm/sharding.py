@@ -69,24 +69,26 @@ def sharded(rows: DataFrame, key: str, n_shards: int, points: int = POINTS, seed
 
     Rows with equal or null keys lie at one place of the ring and are told
     apart by their other columns; whole repeated rows are interchangeable.  An
-    empty table gives an empty result."""
+    empty table gives an empty result.  A column that is already called
+    ``place`` is replaced; all others come back as they are."""
     positions, owners = ring(n_shards, points)
 
     @F.arrow_udf("int")
     def next_point(hashes: pa.Array) -> pa.Array:
         return pa.array((np.searchsorted(positions, hashes.to_numpy(zero_copy_only=False)) % len(positions)).astype(np.int32))
 
-    keyed = rows.withColumn("_hash", F.xxhash64(F.lit(seed), F.col(key))).withColumn("_point", next_point("_hash"))
+    keyed = (rows.select(F.struct("*").alias("_row"), F.xxhash64(F.lit(seed), F.col(key)).alias("_hash"))
+             .withColumn("_point", next_point("_hash")))
     counts = [0] * len(positions)
     for point, n in keyed.groupBy("_point").count().collect():  # at most a row for each point
         counts[point] = n
     spans = (rows.sparkSession.createDataFrame(placed_spans(counts, owners, n_shards), "_point int, first long, shard int, slot long")
              .groupBy("_point").agg(F.array_sort(F.collect_list(F.struct("first", "shard", "slot"))).alias("_spans")))
-    order = Window.partitionBy("_point").orderBy("_hash", *[c for c, kind in rows.dtypes if not kind.startswith(("map", "variant"))])
+    order = Window.partitionBy("_point").orderBy("_hash", *[F.col("_row")[c] for c, kind in rows.dtypes if not kind.startswith(("map", "variant"))])
     ranked = keyed.withColumn("_rank", F.row_number().over(order) - 1)
     own = F.element_at(F.filter("_spans", lambda s: s["first"] <= F.col("_rank")), -1)
     return (ranked.join(F.broadcast(spans), "_point").withColumn("_own", own)
-            .select(*rows.columns, F.struct(F.col("_own.shard").alias("shard"), (F.col("_own.slot") + F.col("_rank") - F.col("_own.first")).alias("slot")).alias("place")))
+            .select(*[F.col("_row")[c].alias(c) for c in rows.columns if c != "place"], F.struct(F.col("_own.shard").alias("shard"), (F.col("_own.slot") + F.col("_rank") - F.col("_own.first")).alias("slot")).alias("place")))
 
 
 def shard_job(spark: SparkSession, data_dir: str) -> DataFrame:
