@@ -3,6 +3,7 @@
 import glob
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from timetabler.llm import fingerprints, language, packing, quality, tokens, training_order
 
-from tests.llm.corpus import documents, odd_documents
+from tests.llm.corpus import documents, odd_documents, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -90,9 +91,35 @@ def test_fingerprints_and_edits(spark):
 
 
 def test_differing_branches_lead_to_the_edit():
-    text = "\n\n".join("\n".join(f"{s} {p} " + "x" * 100 for p in range(3)) for s in range(3))
-    a, b = fingerprints.fingerprint(text), fingerprints.fingerprint(text.replace("1 2 " + "x" * 90, "1 2 " + "x" * 89 + "y"))
-    assert fingerprints.differences(a, b) == [(1, 2, 1)] and fingerprints.differences(a, a) == []
+    rng = random.Random(4)
+    sections = [[" ".join(prose(rng, 60, 5000)) for _ in range(3)] for _ in range(3)]
+    text = "\n\n".join("\n".join(s) for s in sections)
+    a = fingerprints.fingerprint(text)
+    changed = text.replace(sections[1][2], sections[1][2][:200] + "!" + sections[1][2][201:])
+    found = fingerprints.differences(a, fingerprints.fingerprint(changed))
+    assert 1 <= len(found) <= 2 and {f[:2] for f in found} == {(1, 2)} and all(0 < f[2] < 12 for f in found)
+    assert fingerprints.differences(a, a) == []
+    added = fingerprints.differences(a, fingerprints.fingerprint("a new paragraph\n" + text))
+    assert added == [(0, 0, 0)]
+    lost = fingerprints.differences(a, fingerprints.fingerprint(text.replace(sections[2][1] + "\n", "")))
+    assert lost == [(2, 0, 0)]
+
+
+def test_insertions_leave_other_parts_alike():
+    rng = random.Random(6)
+    text = " ".join(prose(rng, 800, 5000))
+    own = fingerprints.fingerprint(text)
+    for at in (0, 1, 1000, len(text)):
+        assert fingerprints.likeness(own, fingerprints.fingerprint(text[:at] + "é" + text[at:])) > 0.93
+    assert fingerprints.likeness(own, fingerprints.fingerprint(" ".join(prose(rng, 800, 5000)))) < 0.05
+
+
+def test_parts_cover_every_text(monkeypatch):
+    texts = ["", "\n", "\n\n\n", "a" * 5000, "x\n\n\ny\n", *((r[1] or "") for r in odd_documents())]
+    marks = [fingerprints.fingerprint(t) for t in texts]
+    assert len(set(marks)) == len(set(texts))
+    monkeypatch.setattr(fingerprints, "STEP", 100)
+    assert [fingerprints.fingerprint(t) for t in texts] == marks
 
 
 def test_language_of_held_out_documents(spark):

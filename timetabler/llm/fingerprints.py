@@ -1,12 +1,14 @@
 """Document fingerprints: a hash tree over sections, paragraphs and parts.
 
-A blank line ends a section, a line break a paragraph, and a paragraph is read
-in parts of ``PART`` characters.  Each node's hash covers those below it, so
-equal roots mean equal texts, and where roots differ, the branches that differ
-lead to the edited parts.
+A blank line ends a section, a line break a paragraph, and a paragraph is cut
+into parts of about 64 characters.  Cuts follow from the characters before them,
+so an insertion changes the part it falls in and leaves the later ones alone.
+Each node's hash covers those below it, so equal roots mean equal texts, and
+where roots differ, the branches that differ lead to the edited parts.
 
-A fingerprint is written as ``root:sections``, with ``/`` between sections,
-``,`` between paragraphs and ``DIGITS`` hex digits for each part."""
+A fingerprint is written as ``root:sections``, with ``/`` between sections and
+``,`` between paragraphs.  Each section and paragraph begins with its own hash of
+``DIGITS`` hex digits, and a paragraph goes on with as many for each part."""
 
 from __future__ import annotations
 
@@ -22,56 +24,107 @@ from xxhash import xxh3_128_digest
 
 from timetabler.llm.tables import documents
 
-PART, DIGITS = 64, 6
+DIGITS = 6
+#: One in ``PART`` places is a cut, but no part but a paragraph's last is
+#: shorter than ``LEAST`` characters.
+PART, LEAST = 48, 16
+#: Factors of the characters before a place, by which it is chosen as a cut.
+FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], dtype=np.uint32)
+#: Characters searched for cuts at a time.
+STEP = 1 << 20
 
 EDITS = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
          "near_edited double, near_next double")
 
 
+def cuts(text: str) -> list[int]:
+    """Places that may end a part, chosen by the four characters before each."""
+    found, before = [], len(FACTORS) - 1
+    for at in range(0, len(text), STEP):
+        start = max(0, at - before)
+        codes = np.frombuffer(text[start:at + STEP].encode("utf-32-le"), dtype=np.uint32)
+        if len(codes) > before:
+            mixed = sum(codes[k:len(codes) - before + k] * factor for k, factor in enumerate(FACTORS))
+            found += (np.flatnonzero((mixed >> np.uint32(12)) % PART == 0) + start + before + 1).tolist()
+    return found
+
+
 def fingerprint(text: str | None) -> str:
     """The text's hash tree; a null text has that of an empty one."""
-    sections, written = [], []
-    for section in (text or "").split("\n\n"):
+    text = text or ""
+    sections, written, places, start = [], [], iter([*cuts(text), len(text) + 1]), 0
+    place = next(places)
+    for section in text.split("\n\n"):
         paragraphs, lines = [], []
         for line in section.split("\n"):
-            parts = [xxh3_128_digest(line[i:i + PART].encode()) for i in range(0, len(line), PART)]
+            parts, end = [], start + len(line)
+            while start < end:
+                while place < min(start + LEAST, end):
+                    place = next(places)
+                to = min(place, end)
+                parts.append(xxh3_128_digest(text[start:to].encode()))
+                start = to
+            start = end + 1
             paragraphs.append(xxh3_128_digest(b"".join(parts)))
-            lines.append("".join([p[:DIGITS // 2].hex() for p in parts]))
+            lines.append("".join([p[:DIGITS // 2].hex() for p in (paragraphs[-1], *parts)]))
+        start += 1
         sections.append(xxh3_128_digest(b"".join(paragraphs)))
-        written.append(",".join(lines))
+        written.append(sections[-1][:DIGITS // 2].hex() + ",".join(lines))
     return f"{xxh3_128_digest(b''.join(sections)).hex()}:{'/'.join(written)}"
 
 
-def parts_of(paragraph: str) -> list[str]:
-    return [paragraph[i:i + DIGITS] for i in range(0, len(paragraph), DIGITS)]
+def below(node: str, level: int) -> list[str]:
+    """The nodes under the root's sections (level 0), a section or a paragraph,
+    each beginning with its hash."""
+    if level == 0:
+        return node.split("/")
+    node = node[DIGITS:]
+    return node.split(",") if level == 1 else [node[i:i + DIGITS] for i in range(0, len(node), DIGITS)]
+
+
+def parts_of(mark: str) -> list[str]:
+    """The hashes of all parts of a fingerprint."""
+    return [part for section in below(mark.partition(":")[2], 0) for line in below(section, 1) for part in below(line, 2)]
 
 
 def likeness(a: str, b: str) -> float:
     """Share of parts that two fingerprints have in common, from 0 to 1."""
     if a == b:
         return 1.0
-    left, right = ([p for line in x.partition(":")[2].replace("/", ",").split(",") for p in parts_of(line)] for x in (a, b))
+    left, right = parts_of(a), parts_of(b)
     common = Counter(left) & Counter(right)
     return 2 * sum(common.values()) / max(1, len(left) + len(right))
 
 
+def unmatched(nodes: list[str], others: list[str]) -> list[tuple[int, str]]:
+    """The nodes, with their places, whose hash the others don't have as often."""
+    left, out = Counter(n[:DIGITS] for n in others), []
+    for i, node in enumerate(nodes):
+        left[node[:DIGITS]] -= 1
+        if left[node[:DIGITS]] < 0:
+            out.append((i, node))
+    return out
+
+
 def differences(a: str, b: str) -> list[tuple[int, int, int]]:
-    """(section, paragraph, part) of every part that differs, by going down
-    those branches only that are not equal."""
+    """(section, paragraph, part) of every part of ``b`` that is new against
+    ``a``, by going down those branches only whose hash ``a`` does not have.
+    Where a branch only lost or moved something, its first part is named."""
     found = []
 
     def down(x: str, y: str, at: tuple[int, ...]) -> None:
-        if x == y and len(at) < 3:
-            return
-        if len(at) == 3:
-            found.append(at)
-            return
-        x, y = (z.split("/,"[len(at)]) if len(at) < 2 else parts_of(z) for z in (x, y))
-        for i in range(max(len(x), len(y))):
-            if x[i:i + 1] != y[i:i + 1]:
-                down((x[i:i + 1] or [""])[0], (y[i:i + 1] or [""])[0], (*at, i))
-
-    down(a.partition(":")[2], b.partition(":")[2], ())
+        old, new = below(x, len(at)), below(y, len(at))
+        changed, gone = unmatched(new, old), unmatched(old, new)
+        if not changed:
+            found.append((*at, 0, 0, 0)[:3])
+        for k, (i, node) in enumerate(changed):
+            if len(at) == 2:
+                found.append((*at, i))
+            else:
+                down(gone[k][1] if k < len(gone) else "", node, (*at, i))
+
+    if a != b:
+        down(a.partition(":")[2], b.partition(":")[2], ())
     return found
 
 
