@@ -36,7 +36,10 @@ def nearest_stops(stops: DataFrame, k: int = 5, first_ring_m: float = FIRST_RING
     many points as it needs, in towns and in deserts.
 
     Stops at one position count as one point, which stands for its first k + 1
-    ids, as no stop can have more of them among its nearest."""
+    ids, as no stop can have more of them among its nearest.
+
+    Both sides of every join grow with the stops, so the joins are merge joins:
+    a broadcast would gather all stops on the driver."""
     spark = stops.sparkSession
     shared_dir(spark)
     located = on_earth(stops).select("stop_id", F.col("stop_lat").alias("lat"), F.col("stop_lon").alias("lon"))
@@ -56,19 +59,19 @@ def nearest_stops(stops: DataFrame, k: int = 5, first_ring_m: float = FIRST_RING
         distance = haversine_m(F.col("lat"), F.col("lon"), F.col("near_lat"), F.col("near_lon"))
         # The chord across this width is shorter than the way along the ground.
         reach = None if last else EARTH_RADIUS_M * width * (1 - 1e-9)
-        found = own.join(near, [f"c{a}" for a in axes]).select("lat", "lon", distance.alias("distance_m"), F.explode("ids").alias("near_stop_id"))
+        found = own.join(near.hint("merge"), [f"c{a}" for a in axes]).select("lat", "lon", distance.alias("distance_m"), F.explode("ids").alias("near_stop_id"))
         order = Window.partitionBy("lat", "lon").orderBy("distance_m", "near_stop_id")
         found = (found if last else found.where(F.col("distance_m") <= reach)).withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)
         lists = found.groupBy("lat", "lon").agg(F.array_sort(F.collect_list(F.struct("distance_m", "near_stop_id"))).alias("near")).checkpoint()
         full = lists if last else lists.where(F.size("near") > k)
         done.append(full)
-        searching = searching.join(full, ["lat", "lon"], "left_anti").checkpoint()
+        searching = searching.join(full.hint("merge"), ["lat", "lon"], "left_anti").checkpoint()
         if last or not searching.limit(1).count():
             break
         width *= 2
     # A stop's own id is among the nearest of its position or, in a crowd at one spot, behind k others.
     others = F.slice(F.filter("near", lambda n: n["near_stop_id"] != F.col("stop_id")), 1, k)
-    return (located.join(reduce(DataFrame.unionByName, done), ["lat", "lon"])
+    return (located.join(reduce(DataFrame.unionByName, done).hint("merge"), ["lat", "lon"])
             .select("stop_id", F.posexplode(others).alias("at", "n"))
             .select("stop_id", (F.col("at") + 1).alias("rank"), "n.near_stop_id", "n.distance_m"))
 
