@@ -3,7 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from timetabler.plans import nearest
+from tests.conftest import data_dir
+from timetabler.plans import nearest, network, parallel_routes
+from timetabler.sources.feed import Feed, read_feed
+from timetabler.streaming import boards
 
 
 @pytest.fixture()
@@ -26,3 +29,13 @@ def test_nearest_stops_are_not_broadcast(spark, landed_plans):
     assert found.count() == 150
     landed_plans.append(found._jdf.queryExecution().executedPlan().toString())
     assert any("SortMergeJoin" in p for p in landed_plans) and not any("BroadcastExchange" in p for p in landed_plans)
+
+
+def test_far_routes_are_dropped_where_they_meet(spark, landed_plans):
+    # Every route shares its rarest stops with others, but only each pair 2k, 2k + 1 is alike.
+    calls = [(f"t{r}", f"own{r // 2}-{i}") for r in range(40) for i in range(30)] + [(f"t{r}", f"some{(r // 2 + i) % 20}") for r in range(40) for i in range(4)] + [(f"t{r}", f"only{r}") for r in range(40)]
+    trips = spark.createDataFrame([(f"t{r}", f"r{r:02}") for r in range(40)], "trip_id string, route_id string")
+    feed = Feed(None, trips, spark.createDataFrame(calls, "trip_id string, stop_id string"), None, None)
+    found = parallel_routes.parallel_routes(feed)
+    assert {(r.route_a, r.route_b, r.stops_a, r.stops_b, r.shared) for r in found.collect()} == {(f"r{r:02}", f"r{r + 1:02}", 35, 35, 34) for r in range(0, 40, 2)}
+    assert "bit_count" in found._jdf.queryExecution().executedPlan().toString()
