@@ -39,3 +39,12 @@ def test_far_routes_are_dropped_where_they_meet(spark, landed_plans):
     found = parallel_routes.parallel_routes(feed)
     assert {(r.route_a, r.route_b, r.stops_a, r.stops_b, r.shared) for r in found.collect()} == {(f"r{r:02}", f"r{r + 1:02}", 35, 35, 34) for r in range(0, 40, 2)}
     assert "bit_count" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_small_files_share_a_batch(spark, scratch_dir):
+    schema = boards.STOP_TIMES_SCHEMA
+    spark.createDataFrame([(f"t{i}", "8:00:00", "8:00:00", "s", i, 0, 0, 0) for i in range(12)], schema).repartition(12).write.parquet(f"{scratch_dir}/landing")
+    counts = boards.stop_times_stream(spark, f"{scratch_dir}/landing").groupBy("stop_id").count()
+    query = boards.start_snapshot(counts, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint")
+    query.awaitTermination()
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [12]

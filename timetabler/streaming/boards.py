@@ -27,8 +27,11 @@ STOP_TIMES_SCHEMA = ("trip_id string, arrival_time string, departure_time string
                      "stop_sequence int, pickup_type int, drop_off_type int, shape_dist_traveled int")
 
 
-def stop_times_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(STOP_TIMES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+def stop_times_stream(spark: SparkSession, landing_dir: str, bytes_per_batch: int = 256 << 20) -> DataFrame:
+    """Landed files as a stream.  A batch takes files up to a total size, or one
+    larger file: every batch publishes the whole result again, so their number
+    follows the amount of data and not the number of files."""
+    return (spark.readStream.schema(STOP_TIMES_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch)
             .parquet(landing_dir).select(*[f.split()[0] for f in STOP_TIMES_SCHEMA.split(", ")]))
 
 
