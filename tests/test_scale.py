@@ -48,3 +48,13 @@ def test_small_files_share_a_batch(spark, scratch_dir):
     query = boards.start_snapshot(counts, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint")
     query.awaitTermination()
     assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [12]
+
+
+def test_hourly_departures_publish_once_for_many_small_files(spark, scratch_dir):
+    feed = read_feed(spark, data_dir("sf0.001"))
+    feed.stop_times.repartition(6).write.parquet(f"{scratch_dir}/landing")
+    running = boards.streaming_hourly_departures(boards.stop_times_stream(spark, f"{scratch_dir}/landing"), feed)
+    query = boards.start_snapshot(running, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint")
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p.numInputRows]) == 1
+    assert sorted(spark.read.parquet(f"{scratch_dir}/out").collect()) == sorted(network.stop_hourly_departures(feed).collect())
