@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from timetabler.plans import nearest, network, parallel_routes
+from timetabler.plans import landed_subset, nearest, network, parallel_routes
+from timetabler.plans.ingest import read_archives
 from timetabler.sources.feed import Feed, read_feed
 from timetabler.streaming import boards
 
@@ -58,3 +59,12 @@ def test_hourly_departures_publish_once_for_many_small_files(spark, scratch_dir)
     query.awaitTermination()
     assert len([p for p in query.recentProgress if p.numInputRows]) == 1
     assert sorted(spark.read.parquet(f"{scratch_dir}/out").collect()) == sorted(network.stop_hourly_departures(feed).collect())
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_one_landed_feed_is_read_without_the_others(spark, scratch_dir):
+    feeds = landed_subset.archived_feeds(read_archives(spark, data_dir("sf0.001")), scratch_dir)
+    assert all("PartitionFilters: [isnotnull(path" in plan_of(feed.stop_times) for feed in feeds.values())
