@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from timetabler.plans import landed_subset, nearest, network, parallel_routes
+from timetabler.plans import approximate, landed_subset, nearest, network, parallel_routes
 from timetabler.plans.ingest import read_archives
 from timetabler.sources.feed import Feed, read_feed
 from timetabler.streaming import boards
@@ -68,3 +68,8 @@ def plan_of(df) -> str:
 def test_one_landed_feed_is_read_without_the_others(spark, scratch_dir):
     feeds = landed_subset.archived_feeds(read_archives(spark, data_dir("sf0.001")), scratch_dir)
     assert all("PartitionFilters: [isnotnull(path" in plan_of(feed.stop_times) for feed in feeds.values())
+
+
+def test_distinct_sketches_grow_with_what_they_hold(spark):
+    found = approximate.approx_trips_per_stop(read_feed(spark, data_dir("sf0.001")))
+    assert "hll_sketch_agg" in plan_of(found) and "approx_count_distinct" not in plan_of(found)

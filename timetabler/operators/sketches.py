@@ -10,14 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ target relative standard deviation for distinct counts.
-DISTINCT_RSD = 0.01
+# HyperLogLog sketches of 2^14 registers: a relative standard deviation below 1%.
+DISTINCT_LOG_K = 14
 # percentile_approx accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_per_key(df: DataFrame, key: str, value: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).cast("double").alias("estimate"))
+def approx_distinct_per_key(df: DataFrame, key: str, value: str, log_k: int = DISTINCT_LOG_K) -> DataFrame:
+    """Estimated distinct non-null values per key.  A sketch starts as a short
+    list and grows with what it holds, so the many keys with few values in a
+    task don't each take up a full set of registers."""
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(value, log_k))
+    return df.groupBy(key).agg(F.coalesce(sketch, F.lit(0)).cast("double").alias("estimate"))
 
 
 def approx_quantiles_per_key(df: DataFrame, key: str, value: str, quantiles=(0.1, 0.5, 0.9),
