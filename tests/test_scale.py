@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from timetabler.plans import approximate, landed_subset, nearest, network, parallel_routes
+from timetabler.plans import approximate, landed_subset, nearest, network, parallel_routes, timetable
 from timetabler.plans.ingest import read_archives
 from timetabler.sources.feed import Feed, read_feed
 from timetabler.streaming import boards
@@ -73,3 +73,8 @@ def test_one_landed_feed_is_read_without_the_others(spark, scratch_dir):
 def test_distinct_sketches_grow_with_what_they_hold(spark):
     found = approximate.approx_trips_per_stop(read_feed(spark, data_dir("sf0.001")))
     assert "hll_sketch_agg" in plan_of(found) and "approx_count_distinct" not in plan_of(found)
+
+
+def test_calls_travel_once_for_all_their_days(spark):
+    plan = plan_of(timetable.network_weekly_timetable(read_feed(spark, data_dir("sf0.001"))))
+    assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "day_index" in line]
