@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timetabler.operators.graph import connected_components, near_pairs
+from timetabler.session import shared_dir
 from timetabler.sources.feed import Feed, read_feed
 
 TRANSFER_RADIUS_M = 150.0
@@ -45,19 +46,22 @@ def stop_area_clusters(feed: Feed, k: int = 20, route_weight_km: float = 2.0, se
     km) and the routes serving it (hashed, unit length, weighted so that
     serving entirely different routes counts like ``route_weight_km`` of
     distance).  Returns (stop_id, area_id, routes_served); stops without
-    coordinates get no area."""
+    coordinates get no area.  The routes of each stop are worked out once, for
+    both the fit and the areas."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
     from pyspark.ml.functions import array_to_vector, vector_to_array
 
+    shared_dir(feed.stops.sparkSession)
     located = located_stops(feed.stops).select("stop_id", "stop_lat", "stop_lon")
-    served = (feed.stop_times.select("stop_id", "trip_id").distinct()
+    served = (feed.stop_times.select("stop_id", "trip_id")
               .join(feed.trips.select("trip_id", "route_id").distinct(), "trip_id")
-              .groupBy("stop_id").agg(F.collect_set("route_id").alias("route_ids")))
+              .groupBy("stop_id").agg(F.array_sort(F.collect_set("route_id")).alias("route_ids")))
     rows = (located.join(served, "stop_id", "left")
             .withColumn("route_ids", F.coalesce("route_ids", F.array().cast("array<string>")))
             .withColumns({"y_km": F.col("stop_lat") * 110.574,
-                          "x_km": F.col("stop_lon") * 111.320 * F.cos(F.radians("stop_lat"))}))
+                          "x_km": F.col("stop_lon") * 111.320 * F.cos(F.radians("stop_lat"))})
+            .checkpoint())
     hashed = HashingTF(inputCol="route_ids", outputCol="_tf", numFeatures=256).transform(rows)
     unit = Normalizer(inputCol="_tf", outputCol="_routes", p=2.0).transform(hashed)
     weighted = unit.withColumn("_w", F.lit(route_weight_km))
