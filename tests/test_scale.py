@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from timetabler.plans import approximate, landed_subset, nearest, network, parallel_routes, spatial, timetable
+from timetabler.plans import approximate, landed_subset, nearest, network, parallel_routes, quality, spatial, timetable
 from timetabler.plans.ingest import read_archives
 from timetabler.sources.feed import Feed, read_feed
 from timetabler.streaming import boards
@@ -82,3 +82,8 @@ def test_calls_travel_once_for_all_their_days(spark):
 
 def test_routes_of_stops_are_worked_out_once(spark):
     assert "route_id#" not in plan_of(spatial.stop_area_clusters(read_feed(spark, data_dir("sf0.001")), k=2))
+
+
+def test_flagged_stop_times_are_kept_in_columns(spark, scratch_dir, landed_plans):
+    assert quality.write_quarantine(read_feed(spark, data_dir("sf0.001")), scratch_dir).columns[-1] == "rules"
+    assert not landed_plans

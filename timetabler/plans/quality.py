@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from timetabler.functions.calendar import gtfs_date
 from timetabler.functions.times import VALID_TIME_PATTERN
-from timetabler.session import new_run_dir, shared_dir
+from timetabler.session import new_run_dir
 from timetabler.sources.feed import WEEKDAYS, Feed, read_feed
 
 
@@ -38,7 +38,9 @@ def flagged_stop_times(feed: Feed) -> DataFrame:
     """Each distinct stop_times row with its copy count and the rules it
     breaks apart from being a copy."""
     cols = feed.stop_times.columns
-    groups = feed.stop_times.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    # Equal rows share their trip, so dealing rows out by trip serves both the
+    # copies and the look-up of trips.
+    groups = feed.stop_times.repartition("trip_id").groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     groups = _presence(groups, "trip_id", feed.trips, "trip_id", "_has_trip")
     groups = _presence(groups, "stop_id", feed.stops, "stop_id", "_has_stop")
     rules = F.array_compact(F.array(
@@ -106,13 +108,16 @@ def quality_report(feed: Feed, quarantine: DataFrame | None = None) -> DataFrame
 
 def write_quarantine(feed: Feed, out_dir: str) -> DataFrame:
     """Write bad stop times (with their rule names) and the clean remainder;
-    return the quarantine table as written.  Both come from one flagged,
-    checkpointed pass over stop times."""
-    shared_dir(feed.stop_times.sparkSession)
-    quarantine, clean = split_stop_times(flagged_stop_times(feed).checkpoint())
+    return the quarantine table as written.  Both come from one flagged pass
+    over stop times, which is kept as Parquet: in columns it takes a small part
+    of the space that the same rows take in a checkpoint."""
+    spark = feed.stop_times.sparkSession
+    flagged, staged = flagged_stop_times(feed), f"{new_run_dir(spark, 'flagged_stop_times')}/rows"
+    flagged.write.parquet(staged)
+    quarantine, clean = split_stop_times(spark.read.schema(flagged.schema).parquet(staged))
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/stop_times_quarantine")
     clean.write.mode("overwrite").parquet(f"{out_dir}/stop_times_clean")
-    return feed.stop_times.sparkSession.read.parquet(f"{out_dir}/stop_times_quarantine")
+    return spark.read.parquet(f"{out_dir}/stop_times_quarantine")
 
 
 def orphan_references(feed: Feed) -> DataFrame:
