@@ -7,6 +7,7 @@ from tests.conftest import data_dir
 from timetabler.plans import approximate, landed_subset, nearest, network, parallel_routes, quality, spatial, timetable
 from timetabler.plans.ingest import read_archives
 from timetabler.sources.feed import Feed, read_feed
+from timetabler.sources.roundtrip import matching_rows
 from timetabler.streaming import boards
 
 
@@ -87,3 +88,10 @@ def test_routes_of_stops_are_worked_out_once(spark):
 def test_flagged_stop_times_are_kept_in_columns(spark, scratch_dir, landed_plans):
     assert quality.write_quarantine(read_feed(spark, data_dir("sf0.001")), scratch_dir).columns[-1] == "rules"
     assert not landed_plans
+
+
+def test_only_unlike_rows_are_compared_by_value(spark):
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("a"), F.when(F.col("id") % 3 > 0, F.col("id")).alias("b"))
+    same = matching_rows(rows, rows.repartition(3))
+    assert same.collect() == [(1000, 1000, 1000)]
+    assert "hashpartitioning(_row" not in plan_of(same).split("Initial Plan")[0]
