@@ -95,3 +95,11 @@ def test_only_unlike_rows_are_compared_by_value(spark):
     same = matching_rows(rows, rows.repartition(3))
     assert same.collect() == [(1000, 1000, 1000)]
     assert "hashpartitioning(_row" not in plan_of(same).split("Initial Plan")[0]
+
+
+def test_copies_and_nulls_are_told_apart(spark):
+    kind = "a int, b int"
+    left = spark.createDataFrame([(1, None), (2, 2), (2, 2), (3, 3)], kind)
+    right = spark.createDataFrame([(None, 1), (2, 2), (3, 3), (3, 3), (4, 4)], kind)
+    assert matching_rows(left, right).collect() == [(4, 5, 2)]
+    assert matching_rows(left, right.limit(0)).collect() == [(4, 0, 0)]
