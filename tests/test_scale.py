@@ -103,3 +103,9 @@ def test_copies_and_nulls_are_told_apart(spark):
     right = spark.createDataFrame([(None, 1), (2, 2), (3, 3), (3, 3), (4, 4)], kind)
     assert matching_rows(left, right).collect() == [(4, 5, 2)]
     assert matching_rows(left, right.limit(0)).collect() == [(4, 0, 0)]
+
+
+def test_rows_of_trips_move_once(spark):
+    feed = read_feed(spark, data_dir("sf0.001"))
+    for found in (network.trip_stop_patterns(feed),):
+        assert not [line for line in plan_of(found).splitlines() if "hashpartitioning" in line and "stop_sequence" in line]
