@@ -107,5 +107,5 @@ def test_copies_and_nulls_are_told_apart(spark):
 
 def test_rows_of_trips_move_once(spark):
     feed = read_feed(spark, data_dir("sf0.001"))
-    for found in (network.trip_stop_patterns(feed),):
+    for found in (network.trip_stop_patterns(feed), network.agency_route_counts(feed)):
         assert not [line for line in plan_of(found).splitlines() if "hashpartitioning" in line and "stop_sequence" in line]
