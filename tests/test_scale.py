@@ -8,7 +8,7 @@ from timetabler.plans import approximate, landed_subset, nearest, network, paral
 from timetabler.plans.ingest import read_archives
 from timetabler.sources.feed import Feed, read_feed
 from timetabler.sources.roundtrip import matching_rows
-from timetabler.streaming import boards
+from timetabler.streaming import archives, boards
 
 
 @pytest.fixture()
@@ -109,3 +109,10 @@ def test_rows_of_trips_move_once(spark):
     feed = read_feed(spark, data_dir("sf0.001"))
     for found in (network.trip_stop_patterns(feed), network.agency_route_counts(feed)):
         assert not [line for line in plan_of(found).splitlines() if "hashpartitioning" in line and "stop_sequence" in line]
+
+
+def test_small_archive_files_share_a_batch(spark, scratch_dir):
+    read_archives(spark, data_dir("sf0.001")).repartition(4).write.parquet(f"{scratch_dir}/landing")
+    query = archives.start_archive_ingest(archives.archive_stream(spark, f"{scratch_dir}/landing"), f"{scratch_dir}/out", f"{scratch_dir}/checkpoint")
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p.numInputRows]) == 1

@@ -20,9 +20,11 @@ from timetabler.sources.feed import FEED_TABLES, _jvm_path_exists
 ARCHIVE_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
 
 
-def archive_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of archive rows from Parquet files landing in ``landing_dir``."""
-    return (spark.readStream.schema(ARCHIVE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+def archive_stream(spark: SparkSession, landing_dir: str, bytes_per_batch: int = 256 << 20) -> DataFrame:
+    """A stream of archive rows from Parquet files landing in ``landing_dir``.
+    A batch takes files up to a total size, or one larger file, so the number of
+    batches follows the amount of data and not the number of files."""
+    return (spark.readStream.schema(ARCHIVE_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch)
             .parquet(landing_dir).select("path", "modification_time", "length", "content"))
 
 
