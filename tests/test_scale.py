@@ -1,5 +1,7 @@
 """How jobs move their rows: what grows with the feed is never gathered in one place."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,3 +113,17 @@ def test_small_archive_files_share_a_batch(spark, scratch_dir):
     query = archives.start_archive_ingest(archives.archive_stream(spark, f"{scratch_dir}/landing"), f"{scratch_dir}/out", f"{scratch_dir}/checkpoint")
     query.awaitTermination()
     assert len([p for p in query.recentProgress if p.numInputRows]) == 1
+
+
+def test_stream_state_has_no_more_parts_than_cores(spark, scratch_dir):
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    feed = read_feed(spark, data_dir("sf0.001"))
+    feed.stop_times.write.parquet(f"{scratch_dir}/landing")
+    running = boards.streaming_hourly_departures(boards.stop_times_stream(spark, f"{scratch_dir}/landing"), feed)
+    spark.conf.set("spark.sql.shuffle.partitions", str(cores + 5))
+    try:
+        boards.start_snapshot(running, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 5)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([d for d in os.listdir(f"{scratch_dir}/checkpoint/state/0") if d.isdigit()]) == cores

@@ -10,6 +10,8 @@ replacing the previous snapshot.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +28,8 @@ from timetabler.sources.sinks import board_document, write_json_value
 STOP_TIMES_SCHEMA = ("trip_id string, arrival_time string, departure_time string, stop_id string, "
                      "stop_sequence int, pickup_type int, drop_off_type int, shape_dist_traveled int")
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stop_times_stream(spark: SparkSession, landing_dir: str, bytes_per_batch: int = 256 << 20) -> DataFrame:
     """Landed files as a stream.  A batch takes files up to a total size, or one
@@ -75,10 +79,30 @@ def streaming_hourly_departures(stream: DataFrame, feed: Feed, service_date=DEFA
     return calls.groupBy("stop_id", "hour").agg(F.count(F.lit(1)).alias("departures"))
 
 
+@contextmanager
+def state_settings(spark: SparkSession):
+    """Settings for a stream that starts within: its state is kept outside the
+    JVM's heap and in no more parts than there are cores, since every batch
+    writes several small files for each part.  A restarted stream keeps the
+    settings in its checkpoint."""
+    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    settings = {"spark.sql.shuffle.partitions": str(parts), "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+                "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def start_snapshot(running: DataFrame, path: str, checkpoint_dir: str,
                    available_now: bool = True) -> StreamingQuery:
     """Publish a complete-mode aggregate as a Parquet snapshot per batch."""
     writer = (running.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
               .foreachBatch(lambda df, batch_id: df.write.mode("overwrite").parquet(path)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with state_settings(running.sparkSession):
+        return writer.start()
