@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from timetabler.plans import approximate, landed_subset, nearest, network, parallel_routes, quality, spatial
 from timetabler.plans.ingest import read_archives
-from timetabler.sources.feed import Feed, read_feed
+from timetabler.sources.feed import Feed, read_csv_table, read_feed, write_table
 from timetabler.sources.roundtrip import matching_rows
 from timetabler.streaming import archives, boards
 
@@ -127,3 +127,11 @@ def test_stream_state_has_no_more_parts_than_cores(spark, scratch_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert len([d for d in os.listdir(f"{scratch_dir}/checkpoint/state/0") if d.isdigit()]) == cores
+
+
+def test_compressed_csv_reads_back(spark, scratch_dir):
+    stops = read_feed(spark, data_dir("odd")).stops
+    write_table(stops, f"{scratch_dir}/stops", compression="gzip")
+    assert all(name.endswith(".csv.gz") for name in os.listdir(f"{scratch_dir}/stops") if name.startswith("part-"))
+    n = stops.count()
+    assert matching_rows(stops, read_csv_table(spark, f"{scratch_dir}/stops", "stops")).collect() == [(n, n, n)]
