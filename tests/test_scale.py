@@ -135,3 +135,9 @@ def test_compressed_csv_reads_back(spark, scratch_dir):
     assert all(name.endswith(".csv.gz") for name in os.listdir(f"{scratch_dir}/stops") if name.startswith("part-"))
     n = stops.count()
     assert matching_rows(stops, read_csv_table(spark, f"{scratch_dir}/stops", "stops")).collect() == [(n, n, n)]
+
+
+def test_repeated_calls_are_found_without_a_table_of_all_calls(spark):
+    feed = read_feed(spark, data_dir("sf0.001"))
+    for found in (network.stop_hourly_departures(feed),):
+        assert not [line for line in plan_of(found).splitlines() if "HashAggregate(keys=[" in line and "stop_sequence" in line.split("functions=")[0]]
