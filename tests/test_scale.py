@@ -139,5 +139,5 @@ def test_compressed_csv_reads_back(spark, scratch_dir):
 
 def test_repeated_calls_are_found_without_a_table_of_all_calls(spark):
     feed = read_feed(spark, data_dir("sf0.001"))
-    for found in (network.stop_hourly_departures(feed),):
+    for found in (network.stop_hourly_departures(feed), network.first_last_departures(feed)):
         assert not [line for line in plan_of(found).splitlines() if "HashAggregate(keys=[" in line and "stop_sequence" in line.split("functions=")[0]]
