@@ -141,3 +141,8 @@ def test_repeated_calls_are_found_without_a_table_of_all_calls(spark):
     feed = read_feed(spark, data_dir("sf0.001"))
     for found in (network.stop_hourly_departures(feed), network.first_last_departures(feed)):
         assert not [line for line in plan_of(found).splitlines() if "HashAggregate(keys=[" in line and "stop_sequence" in line.split("functions=")[0]]
+
+
+def test_trips_are_not_broadcast_to_their_calls(spark):
+    found = plan_of(approximate.approx_departure_quantiles(read_feed(spark, data_dir("sf0.001"))))
+    assert "ShuffledHashJoin [trip_id" in found and "BroadcastHashJoin [trip_id" not in found

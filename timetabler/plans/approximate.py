@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from timetabler.functions.times import seconds
 from timetabler.operators.sketches import (approx_distinct_per_key, approx_quantiles_per_key,
                                            heavy_hitters)
+from timetabler.plans.network import by_trip
 from timetabler.sources.feed import Feed, read_feed
 
 
@@ -22,7 +23,7 @@ def approx_departure_quantiles(feed: Feed) -> DataFrame:
     route over all stop times of its trips, repeats included."""
     trips = feed.trips.select("trip_id", "route_id").distinct()
     values = (feed.stop_times.select("trip_id", seconds("departure_time").alias("dep_s"))
-              .where(F.col("dep_s").isNotNull()).join(trips, "trip_id"))
+              .where(F.col("dep_s").isNotNull()).join(by_trip(trips), "trip_id"))
     q = approx_quantiles_per_key(values, "route_id", "dep_s")
     return q.select("route_id", "n", *[F.col("q")[i].cast("int").alias(name)
                                        for i, name in enumerate(("q10_s", "q50_s", "q90_s"))])
