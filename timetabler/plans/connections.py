@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from timetabler.functions.times import seconds
 from timetabler.plans.boards import DEFAULT_DATE
-from timetabler.plans.network import running_trips
+from timetabler.plans.network import by_trip, is_repeated, running_trips
 from timetabler.sources.feed import Feed, read_feed
 
 
@@ -38,9 +38,10 @@ def connection_waits(feed: Feed, transfers: DataFrame, service_date=DEFAULT_DATE
     changes = (transfers.where("coalesce(transfer_type, 0) != 3")
                .select("from_stop_id", "to_stop_id", F.greatest(F.coalesce("min_transfer_time", F.lit(0)), F.lit(0)).alias("c")).distinct())
     trips = running_trips(feed, service_date).groupBy("trip_id").agg(F.min("route_id").alias("route_id"))
-    calls = feed.stop_times.join(trips, "trip_id")
+    calls = feed.stop_times.join(by_trip(trips), "trip_id")
     arrivals = (calls.where("coalesce(drop_off_type, 0) != 1")
-                .select(F.col("stop_id").alias("from_stop_id"), "trip_id", "route_id", seconds("arrival_time").alias("arrival")).where("arrival is not null").distinct()
+                .select(F.col("stop_id").alias("from_stop_id"), "trip_id", "route_id", seconds("arrival_time").alias("arrival")).where("arrival is not null")
+                .withColumn("repeated", is_repeated("from_stop_id", "arrival")).where("not repeated")
                 .groupBy("from_stop_id", "route_id", "arrival").agg(F.count(F.lit(1)).alias("n")).join(changes, "from_stop_id"))
     departures = (calls.where("coalesce(pickup_type, 0) != 1").join(changes.select(F.col("to_stop_id").alias("stop_id")), "stop_id", "left_semi")
                   .select(F.col("stop_id").alias("to_stop_id"), "route_id", seconds("departure_time").alias("at")).where("at is not null"))
