@@ -231,3 +231,31 @@ def test_stop_board_files_keep_an_empty_code(spark, scratch_dir):
     board = spark.createDataFrame(rows, "stop_code string, route_short_name string, departure_time string, stop_name string, direction_id int")
     write_all_stop_boards(board, scratch_dir)
     assert sorted(map(tuple, read_all_stop_boards(spark, scratch_dir).collect())) == rows
+
+
+def test_board_folders_hold_one_file_each(spark, scratch_dir):
+    """Codes with signs that folder names escape; earlier output goes."""
+    import os
+
+    from timetabler.plans.network import read_all_stop_boards, write_all_stop_boards
+
+    codes = ["", "01", "a/b:c=d", "50%", "[x] {y}^", "é \"q\" 'r' #?*\\", "tab\there"]
+    schema = "stop_code string, route_short_name string, departure_time string, stop_name string, direction_id int"
+    write_all_stop_boards(spark.createDataFrame([("old", "1", "7:00:00", "O", 0)], schema), scratch_dir)
+    rows = sorted((code, "60", time, "Ä", None) for code in codes for time in ("08:00:00", "09:00:00"))
+    write_all_stop_boards(spark.createDataFrame(rows, schema).coalesce(1), scratch_dir)
+    assert sorted(map(tuple, read_all_stop_boards(spark, scratch_dir).collect())) == rows
+    folders = [f for f in os.listdir(scratch_dir) if f.startswith("stop_code=")]
+    assert len(folders) == len(codes) and os.path.exists(os.path.join(scratch_dir, "_SUCCESS"))
+    files = [f for folder in folders for f in os.listdir(os.path.join(scratch_dir, folder))]
+    assert len(files) <= len(codes) + 7 and all(f.startswith("part-") for f in files)
+
+
+def test_boards_go_to_storage_that_is_not_mounted(spark, scratch_dir):
+    from timetabler.plans.network import read_all_stop_boards, write_all_stop_boards
+
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.boards.link./out", f"file://{scratch_dir}")
+    rows = [("", "60", "8:00:00", "A", 1), ("a/b", None, "9:00:00", "B", None)]
+    board = spark.createDataFrame(rows, "stop_code string, route_short_name string, departure_time string, stop_name string, direction_id int")
+    write_all_stop_boards(board, "viewfs://boards/out/all")
+    assert sorted(map(tuple, read_all_stop_boards(spark, "viewfs://boards/out/all").collect())) == rows

@@ -10,7 +10,15 @@ every task in parallel.
 from __future__ import annotations
 
 import datetime as dt
-
+import os
+import re
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import unquote, urlsplit
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,6 +107,61 @@ def write_json_lines(numbered: DataFrame, path: str) -> None:
      .write.mode("overwrite").option("encoding", "UTF-8").text(path))
 
 
+def mounted_folder(spark: SparkSession, path: str) -> str | None:
+    """The folder that a path means on this machine and the executors; null for
+    other storage."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    url = urlsplit(fs.makeQualified(jpath).toUri().toString())
+    return unquote(url.path) if url.scheme == "file" else None
+
+
+def partition_folder(column: str, value: str) -> str:
+    """The folder that Spark's readers take for a partition with this value."""
+    escaped = re.sub(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda c: f"%{ord(c[0]):02X}", value)
+    return f"{column}={escaped or '__HIVE_DEFAULT_PARTITION__'}"
+
+
+def write_json_folders(rows: DataFrame, column: str, order: str, path: str) -> None:
+    """JSON lines in one folder for each value of a text column, each folder's
+    rows in ascending order, nulls last, replacing all earlier output.  Range
+    partitioning on both columns splits a large folder over several tasks whose
+    part files follow each other in order.
+
+    Spark's writer starts two processes for each file in a mounted folder, to
+    set its permissions, which takes most of the time when files are small and
+    many.  There, tasks write their files themselves; a file gets its name once
+    it is whole, so a repeated task replaces what it wrote before."""
+    keys = [column, F.asc_nulls_last(order)]
+
+    def writer(df: DataFrame):
+        return df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(column).options(**JSON_OPTIONS)
+
+    root = mounted_folder(rows.sparkSession, path)
+    if root is None:
+        writer(rows.repartitionByRange(*keys).sortWithinPartitions(*keys)).json(path)
+        return
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get()
+        name = f"part-{task.partitionId():05d}.json"
+        lines = (line for batch in batches for line in zip(batch[column].to_pylist(), batch["line"].to_pylist()))
+        for value, group in groupby(lines, itemgetter(0)):
+            folder = os.path.join(root, partition_folder(column, value))
+            os.makedirs(folder, exist_ok=True)
+            unfinished = os.path.join(folder, f".{name}.{task.taskAttemptId()}")
+            with open(unfinished, "wb") as out:
+                out.writelines(line + b"\n" for _, line in group)
+            os.replace(unfinished, os.path.join(folder, name))
+        yield from ()
+
+    writer(rows.limit(0)).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").json(path)
+    line = F.to_json(F.struct(*[c for c in rows.columns if c != column]), JSON_OPTIONS)
+    (rows.select(F.coalesce(F.make_valid_utf8(column), F.lit("")).alias(column), order, line.cast("binary").alias("line"))
+     .repartitionByRange(*keys).sortWithinPartitions(*keys).select(column, "line").mapInArrow(write, "written long").collect())
+    open(os.path.join(root, "_SUCCESS"), "wb").close()
+
+
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write an ordered one-column text table as UTF-8 lines, no header, no
     quoting, replacing earlier output.
