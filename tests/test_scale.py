@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from timetabler.functions.times import seconds
 from timetabler.plans import approximate, connections, landed_subset, nearest, network, parallel_routes, quality, spatial
 from timetabler.plans.ingest import read_archives
 from timetabler.sources.feed import Feed, read_csv_table, read_feed, write_table
@@ -151,3 +152,8 @@ def test_trips_are_not_broadcast_to_their_calls(spark):
 def test_repeated_arrivals_are_found_without_a_table_of_all_arrivals(spark):
     found = plan_of(connections.connection_waits_job(spark, data_dir("sf0.001")))
     assert not [line for line in found.splitlines() if "Aggregate(keys=[" in line and "trip_id" in line and "arrival" in line.split("functions=")[0]]
+
+
+def test_times_are_read_without_splitting_them(spark):
+    times = read_feed(spark, data_dir("sf0.001")).stop_times.select(seconds("arrival_time"))
+    assert "split" not in times._jdf.queryExecution().executedPlan().toString().lower()
