@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from timetabler.functions.times import seconds
-from timetabler.plans import approximate, connections, landed_subset, nearest, network, parallel_routes, quality, spatial
+from timetabler.plans import approximate, connections, importance, landed_subset, nearest, network, parallel_routes, quality, spatial
 from timetabler.plans.ingest import read_archives
 from timetabler.sources.feed import Feed, read_csv_table, read_feed, write_table
 from timetabler.sources.roundtrip import matching_rows
@@ -157,3 +157,13 @@ def test_repeated_arrivals_are_found_without_a_table_of_all_arrivals(spark):
 def test_times_are_read_without_splitting_them(spark):
     times = read_feed(spark, data_dir("sf0.001")).stop_times.select(seconds("arrival_time"))
     assert "split" not in times._jdf.queryExecution().executedPlan().toString().lower()
+
+
+def test_importance_never_sorts_the_links(spark, landed_plans):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many stops
+    try:
+        importance.stop_importance(read_feed(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert any("ShuffledHashJoin" in p for p in landed_plans) and not any("SortMergeJoin" in p for p in landed_plans)
