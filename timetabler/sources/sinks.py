@@ -156,9 +156,9 @@ def write_json_folders(rows: DataFrame, column: str, order: str, path: str) -> N
         yield from ()
 
     writer(rows.limit(0)).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").json(path)
-    line = F.to_json(F.struct(*[c for c in rows.columns if c != column]), JSON_OPTIONS)
-    (rows.select(F.coalesce(F.make_valid_utf8(column), F.lit("")).alias(column), order, line.cast("binary").alias("line"))
-     .repartitionByRange(*keys).sortWithinPartitions(*keys).select(column, "line").mapInArrow(write, "written long").collect())
+    line = F.to_json(F.struct(*[c for c in rows.columns if c != column]), JSON_OPTIONS).cast("binary")
+    (rows.withColumn(column, F.coalesce(F.make_valid_utf8(column), F.lit(""))).repartitionByRange(*keys).sortWithinPartitions(*keys)
+     .select(column, line.alias("line")).mapInArrow(write, "written long").collect())
     open(os.path.join(root, "_SUCCESS"), "wb").close()
 
 
